@@ -1,0 +1,34 @@
+"""Linking each row of a sparse ordered table to the next row of its series.
+
+Used for runs, gaps between occupied bins and interpolation segments: the
+sparse rows are numbered densely per series in two levels, then the next
+row is read through a one-row halo, so no series is gathered in one task.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import functions as F
+
+from tagflow.operators.series import DEFAULT_CHUNK_ROWS, number_rows, over_series
+
+
+def link_next(
+    df: DataFrame,
+    order_col: str,
+    columns: Sequence[str],
+    keys: Sequence[str] = ("recording_id",),
+    prefix: str = "next_",
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+) -> DataFrame:
+    """Add ``next_<c>`` for ``order_col`` and ``columns``: the following row's values (NULL for the last)."""
+    keys = list(keys)
+    numbered = number_rows(df, keys, F.floor(F.col(order_col) / F.lit(chunk_rows)), [order_col], out="_link_no")
+    wanted = [order_col, *[c for c in columns if c != order_col]]
+
+    def build(spec: WindowSpec):
+        return {f"{prefix}{c}": F.lead(c, 1).over(spec) for c in wanted}
+
+    return over_series(numbered, build, keys, "_link_no", 0, 1, chunk_rows).drop("_link_no")
