@@ -81,3 +81,15 @@ def calibrate_sql(axis: str, alias: str = "s") -> str:
 
 def with_ctes(*ctes: str) -> str:
     return "WITH " + ",".join(c.strip("\n") for c in ctes) + "\n"
+
+
+def window_members_cte(size: int, step: int, source: str = "samples", name: str = "members") -> str:
+    """Full sliding windows of ``size`` rows every ``step`` rows, as membership rows ``name``."""
+    return f"""
+{name}_ids AS (
+  SELECT recording_id, unnest(range(0, (n_rec - {size}) // {step} + 1)) AS window_id
+  FROM (SELECT DISTINCT recording_id, n_rec FROM {source}) WHERE n_rec >= {size}),
+{name} AS (
+  SELECT s.*, w.window_id, w.window_id * {step} AS window_start_idx, w.window_id * {step} + {size} AS window_end_idx
+  FROM {source} s JOIN {name}_ids w ON s.recording_id = w.recording_id
+   AND s.idx >= w.window_id * {step} AND s.idx < w.window_id * {step} + {size})"""
