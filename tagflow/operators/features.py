@@ -85,10 +85,15 @@ def window_signals(
     rows = F.sort_array(F.collect_list(F.struct(F.col(idx).alias("i"), *[F.col(f"acc_{a}").alias(a) for a in axes])))
     aggs.append(rows.alias("_rows"))
     agg = members.groupBy(*keys).agg(*aggs, *extra)
-    arrays = {f"_v_{a}": F.transform("_rows", lambda r, a=a: r[a]) for a in axes}
+    arrays = {f"_v_{a}": F.transform("_rows", _field(a)) for a in axes}
     return agg.withColumns(arrays).drop("_rows")
 
 
+def _field(name: str):
+    """A one-argument lambda reading struct field ``name`` (for ``transform``)."""
+    return lambda r: r[name]
+
+
 def _valid(a: str) -> Column:
     return F.col(f"_cnt_{a}") == F.col("_n")
 

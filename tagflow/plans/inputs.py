@@ -61,6 +61,11 @@ class Inputs:
     def calibrated(self) -> DataFrame:
         return apply_calibration(self.samples, self.params)
 
+    @cached_property
+    def calibrated_labelled(self) -> DataFrame:
+        """``labelled`` with calibrated axes."""
+        return apply_calibration(self.labelled, self.params)
+
     def recording_lengths(self, samples: DataFrame | None = None) -> DataFrame:
         s = self.samples if samples is None else samples
         return s.groupBy("recording_id").agg(F.count(F.lit(1)).alias("n_rec"))

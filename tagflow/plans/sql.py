@@ -93,3 +93,21 @@ def window_members_cte(size: int, step: int, source: str = "samples", name: str
   SELECT s.*, w.window_id, w.window_id * {step} AS window_start_idx, w.window_id * {step} + {size} AS window_end_idx
   FROM {source} s JOIN {name}_ids w ON s.recording_id = w.recording_id
    AND s.idx >= w.window_id * {step} AND s.idx < w.window_id * {step} + {size})"""
+
+# Samples with calibrated axes (long-layout pose parameters), as ``calibrated``.
+CALIBRATED_CTE = SAMPLES_CTE + "," + calibration_params_cte() + f""",
+calibrated AS (
+  SELECT s.sample_id, s.recording_id, s.external_id, s.ts, s.idx, s.n_rec,
+         {calibrate_sql('x')} AS acc_x, {calibrate_sql('y')} AS acc_y, {calibrate_sql('z')} AS acc_z
+  FROM samples s CROSS JOIN params)"""
+
+
+def axis_values_cte(members: str = "members", name: str = "axis_values") -> str:
+    """Window members in long form: one row per member and axis, ``j`` the position in the window."""
+    parts = [
+        f"SELECT recording_id, window_id, idx - window_start_idx AS j, '{a}' AS axis, acc_{a} AS v FROM {members}"
+        for a in "xyz"
+    ]
+    return f"""
+{name} AS (
+  {' UNION ALL '.join(parts)})"""
