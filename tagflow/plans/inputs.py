@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagflow.operators.labels import label_samples
@@ -23,11 +23,19 @@ from tagflow.sources.tables import Tables
 
 
 class Inputs:
-    def __init__(self, spark: SparkSession, data_dir: str):
+    """Derived input tables of one data folder.
+
+    ``sample_filter`` restricts the raw sample rows (by ``recording_id``)
+    right at the scan and ``recording_ids`` the registered recordings, so a
+    job can work on a subset of whole recordings.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, sample_filter: Column | None = None,
+                 recording_ids: DataFrame | None = None):
         ensure_utc(spark)
         self.spark = spark
         self.data_dir = data_dir
-        self.tables = Tables(spark, data_dir)
+        self.tables = Tables(spark, data_dir, sample_filter, recording_ids)
 
     @cached_property
     def samples(self) -> DataFrame:

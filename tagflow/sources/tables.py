@@ -7,7 +7,8 @@ loudly at the scan instead of silently changing a column type downstream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RAW_SCHEMAS: dict[str, T.StructType] = {
@@ -81,13 +82,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the raw tables of one data folder."""
+    """Lazy access to the raw tables of one data folder.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    ``sample_filter`` (a predicate on ``recording_id``) is applied to
+    ``acc_samples`` and ``recording_ids`` (a one-column table of ids)
+    restricts ``recordings``.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, sample_filter: Column | None = None,
+                 recording_ids: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.sample_filter = sample_filter
+        self.recording_ids = recording_ids
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in RAW_SCHEMAS:
-            return read_table(self.spark, self.data_dir, name)
-        raise AttributeError(name)
+        if name not in RAW_SCHEMAS:
+            raise AttributeError(name)
+        df = read_table(self.spark, self.data_dir, name)
+        if name == "acc_samples" and self.sample_filter is not None:
+            df = df.filter(self.sample_filter)
+        if name == "recordings" and self.recording_ids is not None:
+            ids = self.recording_ids.select(F.col("recording_id").alias("id"))
+            df = df.join(ids, "id", "left_semi")
+        return df
