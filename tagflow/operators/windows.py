@@ -30,14 +30,16 @@ def sliding_window_members(
     samples: DataFrame,
     size: int,
     step: int,
-    n_col: str = "n_rec",
+    n_col: str | None = "n_rec",
     idx: str = "idx",
 ) -> DataFrame:
     """One row per (sample, full window holding it).
 
     Window ``w`` covers ``[w·step, w·step + size)`` and exists when it fits in
     the series (``w·step + size <= n``). Adds ``window_id``,
-    ``window_start_idx`` and exclusive ``window_end_idx``.
+    ``window_start_idx`` and exclusive ``window_end_idx``. Without ``n_col``
+    the rows of the partial last windows stay; since positions are dense, a
+    caller that aggregates per window keeps the windows with ``size`` rows.
     """
     i = F.col(idx)
     lo = F.greatest(F.lit(0), F.ceil((i - F.lit(size - 1)) / F.lit(step))).cast("long")
@@ -45,8 +47,10 @@ def sliding_window_members(
     ids = F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<long>"))
     members = samples.withColumn("window_id", F.explode(ids))
     start = F.col("window_id") * F.lit(step)
+    if n_col is not None:
+        members = members.filter(start + F.lit(size) <= F.col(n_col))
     return (
-        members.filter(start + F.lit(size) <= F.col(n_col))
+        members
         .withColumn("window_start_idx", start.cast("long"))
         .withColumn("window_end_idx", (start + F.lit(size)).cast("long"))
     )

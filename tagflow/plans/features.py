@@ -130,8 +130,9 @@ def band_power(spark: SparkSession, data_dir: str) -> DataFrame:
 METADATA_COLUMNS = ("recording_id", "window_id", "subject_id", "behavior", "label_purity", "timestamp")
 
 
-def feature_table(
-    inputs: Inputs,
+def window_features(
+    samples: DataFrame,
+    subjects: DataFrame | None = None,
     size: int = WINDOW_ROWS,
     step: int = WINDOW_STEP,
     rate_hz: float = RATE_HZ,
@@ -140,18 +141,23 @@ def feature_table(
 ) -> DataFrame:
     """The 64-feature table of labelled, pure windows with their metadata.
 
-    Windows are numbered before the purity and label filter, so kept ids have
-    holes. The filter runs right after the per-window aggregate, before the
-    spectra, so dropped windows never reach the Python FFT.
+    ``samples`` holds ``recording_id, idx, ts, behavior`` and calibrated
+    ``acc_*`` (``subject_id`` too, unless ``subjects`` maps recordings to
+    subjects). Windows are numbered before the purity and label filter, so
+    kept ids have holes. The filter runs right after the per-window
+    aggregate, before the spectra, so dropped windows never reach the FFT.
     """
-    lab = inputs.calibrated_labelled.select("recording_id", "idx", "n_rec", "ts", "behavior", "acc_x", "acc_y", "acc_z")
-    members = sliding_window_members(lab, size, step)
+    has_subject = "subject_id" in samples.columns
+    cols = ["recording_id", "idx", "ts", "behavior", "acc_x", "acc_y", "acc_z"] + (["subject_id"] if has_subject else [])
+    members = sliding_window_members(samples.select(*cols), size, step, n_col=None)
     extra: list[Column] = [
         F.mode("behavior", True).alias("behavior"),
         F.collect_list("behavior").alias("_labels"),
         F.min_by("ts", "idx").alias("timestamp"),
     ]
-    sig = window_signals(members, extra=extra)
+    if has_subject:
+        extra.append(F.min_by("subject_id", "idx").alias("subject_id"))
+    sig = window_signals(members, extra=extra).filter(F.col("_n") == F.lit(size))
     top = F.size(F.filter("_labels", lambda x: x == F.col("behavior")))
     sig = sig.withColumn("label_purity", top / F.col("_n")).drop("_labels")
     keep = F.col("label_purity") >= F.lit(min_purity)
@@ -159,9 +165,14 @@ def feature_table(
         keep = keep & (F.col("behavior") != F.lit(UNKNOWN))
     sig = sig.filter(keep)
     feats = spectral_features(spectra(cross_features(time_features(sig))), size, rate_hz)
-    subj = inputs.subjects.select("recording_id", "subject_id")
-    out = feats.join(F.broadcast(subj), "recording_id", "left")
-    return drop_internal(out).select(*METADATA_COLUMNS, *[F.col(c).cast("double").alias(c) for c in FEATURE_COLUMNS])
+    if not has_subject and subjects is not None:
+        feats = feats.join(F.broadcast(subjects.select("recording_id", "subject_id")), "recording_id", "left")
+    return drop_internal(feats).select(*METADATA_COLUMNS, *[F.col(c).cast("double").alias(c) for c in FEATURE_COLUMNS])
+
+
+def feature_table(inputs: Inputs, **kwargs) -> DataFrame:
+    """``window_features`` of the labelled, calibrated samples of one data folder."""
+    return window_features(inputs.calibrated_labelled, inputs.subjects, **kwargs)
 
 
 def feature_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
