@@ -451,9 +451,18 @@ FROM samples a JOIN samples b ON a.recording_id = b.recording_id AND b.idx = a.i
 WHERE (epoch_us(a.ts) - epoch_us(b.ts)) / 1e6 > 1.0"""
 
 
+# Time a logger writes after a reset, before its clock is set again (UTC).
+LOGGER_RESET_TIME = "2000-01-01 00:00:00"
+
+
 def resample(spark: SparkSession, data_dir: str, rate_hz: float = 25.0) -> DataFrame:
-    """Each recording on a regular grid of bin means, empty bins filled linearly."""
-    return resample_bins(Inputs(spark, data_dir).samples, rate_hz)
+    """Each recording on a regular grid of bin means, empty bins filled linearly.
+
+    Samples stamped with the logger-reset time are left out: they carry no
+    real time, and one of them would stretch a recording's grid over decades.
+    """
+    s = Inputs(spark, data_dir).samples.filter(F.col("ts") != F.to_timestamp(F.lit(LOGGER_RESET_TIME)))
+    return resample_bins(s, rate_hz)
 
 
 def split_by_subject(spark: SparkSession, data_dir: str, endings=("1", "7")) -> DataFrame:
