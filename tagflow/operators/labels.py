@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagflow.functions.expressions import UNKNOWN, micros
+from tagflow.operators.series import TIME_BUCKET_COLUMN
 
 DEFAULT_LABEL_BUCKET_SECONDS = 60
 
@@ -57,7 +58,9 @@ def label_samples(
         & (s["_s_us"] <= ib["_o_e"])
     )
     j = s.join(ib, cond, "left")
-    pick = Window.partitionBy(key, "_s_b", row_key).orderBy(F.col("_o_seq").desc_nulls_last())
+    # Rows already partitioned by (key, time bucket) by the numbering keep that partitioning here.
+    group = [key, TIME_BUCKET_COLUMN, row_key] if TIME_BUCKET_COLUMN in samples.columns else [key, "_s_b", row_key]
+    pick = Window.partitionBy(*group).orderBy(F.col("_o_seq").desc_nulls_last())
     best = j.withColumn("_rank", F.row_number().over(pick)).filter(F.col("_rank") == 1)
     return best.withColumn(out, F.coalesce(F.col("_o_label"), F.lit(default))).drop(
         "_s_us", "_s_b", "_o_key", "_o_seq", "_o_label", "_o_s", "_o_e", "_o_b", "_rank"

@@ -25,13 +25,7 @@ from tagflow.functions.expressions import col, micros
 DEFAULT_CHUNK_ROWS = 1 << 16
 # One hour of samples per numbering bucket: at most a few hundred thousand rows.
 DEFAULT_TIME_BUCKET_SECONDS = 3600
-
-
-def _null_safe_on(left: DataFrame, right: DataFrame, names: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for n in names:
-        cond = cond & left[n].eqNullSafe(right[n])
-    return cond
+TIME_BUCKET_COLUMN = "ts_bucket"
 
 
 def number_rows(
@@ -41,13 +35,18 @@ def number_rows(
     order: Sequence[str | Column],
     out: str = "idx",
     total: str | None = None,
+    keep_bucket: str | None = None,
 ) -> DataFrame:
     """Add ``out``: the 0-based position of each row within ``keys`` by ``order``.
 
     ``bucket`` must be monotone in ``order`` (rows of a lower bucket always
-    sort first). Only the (key, bucket) count table is ranked per key, and
-    it is far smaller than the data. ``total`` optionally adds the row count
-    of each key.
+    sort first) and ``keys`` must be non-null. Rows are ranked inside their
+    (key, bucket); the (key, bucket) count table, far smaller than the data,
+    gives each bucket its offset by a running sum. The offsets are joined on
+    (key, bucket) after the ranking, so the rows are shuffled once and stay
+    partitioned by (key, bucket) for later steps. ``total`` optionally adds
+    the row count of each key and ``keep_bucket`` keeps the bucket column
+    under that name.
     """
     keys = list(keys)
     d = df.withColumn("_nb", bucket)
@@ -64,13 +63,11 @@ def number_rows(
     if total:
         cols.append(F.sum("_nb_n").over(by_key).cast("long").alias(total))
     offsets = counts.select(*cols)
-    o = offsets.withColumnsRenamed({k: f"_nbk_{k}" for k in keys}).withColumnRenamed("_nb", "_nbo")
-    cond = d["_nb"] == o["_nbo"]
-    for k in keys:
-        cond = cond & d[k].eqNullSafe(o[f"_nbk_{k}"])
-    joined = d.join(o, cond).drop(*[f"_nbk_{k}" for k in keys], "_nbo")
     rank = F.row_number().over(Window.partitionBy(*keys, "_nb").orderBy(*[col(c) for c in order]))
-    return joined.withColumn(out, (rank - 1 + F.col("_nb_off")).cast("long")).drop("_nb", "_nb_off")
+    ranked = d.withColumn("_nb_rank", rank)
+    joined = ranked.join(offsets, [*keys, "_nb"])
+    res = joined.withColumn(out, (F.col("_nb_rank") - 1 + F.col("_nb_off")).cast("long")).drop("_nb_rank", "_nb_off")
+    return res.withColumnRenamed("_nb", keep_bucket) if keep_bucket else res.drop("_nb")
 
 
 def time_bucket(ts: str | Column, seconds: int = DEFAULT_TIME_BUCKET_SECONDS) -> Column:
@@ -86,8 +83,13 @@ def index_series(
     total: str | None = None,
     bucket_seconds: int = DEFAULT_TIME_BUCKET_SECONDS,
 ) -> DataFrame:
-    """Dense 0-based ``idx`` per series, ordered by time then a unique tie-breaker."""
-    return number_rows(df, [key], time_bucket(ts, bucket_seconds), [ts, tiebreak], out=out, total=total)
+    """Dense 0-based ``idx`` per series, ordered by time then a unique tie-breaker.
+
+    Keeps the time bucket as ``ts_bucket``; the rows leave partitioned by
+    (key, ``ts_bucket``), which per-sample steps such as labelling reuse.
+    """
+    return number_rows(df, [key], time_bucket(ts, bucket_seconds), [ts, tiebreak], out=out, total=total,
+                       keep_bucket=TIME_BUCKET_COLUMN)
 
 
 def halo_chunks(

@@ -179,7 +179,13 @@ STATIC_ACCELERATION_SQL = with_ctes(SAMPLES_CTE) + _centred_mean_sql("12", "12")
 
 
 def _with_adaptive_static(inputs: Inputs, samples: DataFrame) -> DataFrame:
-    rates = sample_rates(inputs.all_samples).select("recording_id", static_width(F.col("rate_hz")).alias("width"))
+    """Add static acceleration whose width is each recording's rounded sampling rate (50 if unknown).
+
+    Frame bounds must be literals, so the few distinct widths are read back
+    first. The per-recording width table (one row per recording) is cached
+    so that this read and the main job share one computation of the rates.
+    """
+    rates = sample_rates(inputs.samples).select("recording_id", static_width(F.col("rate_hz")).alias("width")).cache()
     widths = [int(r["width"]) for r in rates.select("width").distinct().collect()]
     s = samples.join(rates, "recording_id", "left").withColumn("width", F.coalesce("width", F.lit(50)).cast("long"))
     return moving_mean_by_width(s, RAW_AXES, widths or [50], "width", STATIC_AXES)
