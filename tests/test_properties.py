@@ -189,3 +189,85 @@ def test_training_windows_never_cross_split(spark, medium_dir):
     assert (w.groupby("subject_id").split.nunique() == 1).all()
     seqs = TR.feature_sequences(spark, medium_dir).toPandas()
     assert (seqs.first_window_id < seqs.last_window_id).all()
+
+
+# --- HMM and sequence-model kernels --------------------------------------------
+
+def test_hmm_recursions_match_brute_force():
+    import itertools
+
+    from tagflow.operators.hmm import _forward_backward, _viterbi
+
+    rng = np.random.default_rng(0)
+    k, n = 3, 5
+    start = rng.dirichlet(np.ones(k))
+    trans = rng.dirichlet(np.ones(k), size=k)
+    log_b = rng.normal(size=(n, k))
+    total, best, post = 0.0, (-np.inf, None), np.zeros((n, k))
+    for path in itertools.product(range(k), repeat=n):
+        lp = np.log(start[path[0]]) + log_b[0, path[0]] + sum(
+            np.log(trans[path[t - 1], path[t]]) + log_b[t, path[t]] for t in range(1, n))
+        total += np.exp(lp)
+        for t in range(n):
+            post[t, path[t]] += np.exp(lp)
+        if lp > best[0]:
+            best = (lp, path)
+    gamma, xi, ll = _forward_backward(log_b, start, trans)
+    assert abs(ll - np.log(total)) < 1e-9
+    assert np.abs(gamma - post / total).max() < 1e-9
+    path, lp = _viterbi(log_b, start, trans)
+    assert tuple(path) == best[1] and abs(lp - best[0]) < 1e-9
+
+
+def test_hmm_em_does_not_lower_likelihood(spark):
+    from tagflow.operators.hmm import fit_hmm
+
+    rng = np.random.default_rng(2)
+    rows = []
+    for rec in range(4):
+        state = 0
+        for w in range(60):
+            state = state if rng.random() < 0.9 else 1 - state
+            mu = (-2.0, 2.0)[state]
+            rows.append((rec, w, float(rng.normal(mu)), float(rng.normal(-mu))))
+    df = spark.createDataFrame(rows, "recording_id long, window_id long, f1 double, f2 double")
+    params = fit_hmm(df, ["f1", "f2"], n_states=2, n_iter=10, tol=-1.0)
+    assert all(b >= a - 1e-6 for a, b in zip(params.history, params.history[1:]))
+    assert np.allclose(params.transmat.sum(axis=1), 1.0)
+
+
+def test_lstm_gradients_match_finite_differences():
+    from tagflow.operators.sequence_model import init_params, loss_and_grads
+
+    rng = np.random.default_rng(0)
+    p = init_params(5, 6, 4, seed=1)
+    x = rng.normal(size=(7, 3, 5))
+    y = rng.integers(0, 4, 7)
+    _, g = loss_and_grads(p, x, y)
+    for k in p:
+        flat = p[k].reshape(-1)
+        for i in rng.choice(flat.size, min(4, flat.size), replace=False):
+            old = flat[i]
+            flat[i] = old + 1e-6
+            lp, _ = loss_and_grads(p, x, y)
+            flat[i] = old - 1e-6
+            lm, _ = loss_and_grads(p, x, y)
+            flat[i] = old
+            num = (lp - lm) / 2e-6
+            assert abs(num - g[k].reshape(-1)[i]) < 1e-6 + 1e-4 * abs(num)
+
+
+def test_lstm_learns_separable_sequences(spark):
+    from tagflow.operators.sequence_model import predict, train
+
+    rng = np.random.default_rng(4)
+    rows = []
+    for i in range(300):
+        lab = int(rng.integers(0, 3))
+        x = rng.normal(scale=0.3, size=(4, 3))
+        x[:, lab] += 1.5
+        rows.append((i, x.ravel().tolist(), lab, ["a", "b", "c"][lab]))
+    df = spark.createDataFrame(rows, "id long, x array<double>, y int, behavior string")
+    model = train(df.filter("id < 240"), df.filter("id >= 240"), ["a", "b", "c"], 4, 3, hidden=32, epochs=40)
+    out = predict(df.filter("id >= 240"), model).toPandas()
+    assert (out.behavior == out.predicted).mean() >= 0.9
