@@ -26,7 +26,7 @@ from tagflow.operators.sampling import (
 )
 from tagflow.operators.series import over_series
 from tagflow.operators.windows import sliding_window_members
-from tagflow.plans.features import MIN_PURITY, basic_stats, feature_table
+from tagflow.plans.features import BASIC_STATS_SQL, MIN_PURITY, basic_stats, feature_table
 from tagflow.plans.inputs import Inputs
 from tagflow.plans.sql import LABELLED_CTE, SUBJECTS_CTE, with_ctes
 from tagflow.plans.windows import WINDOW_LABELS_CTE, _labelled_windows
@@ -224,3 +224,26 @@ r AS (SELECT subject_id, row_number() OVER (ORDER BY md5('42:' || subject_id), s
 q AS (SELECT *, n // 5 AS q, n % 5 AS rem FROM r)
 SELECT subject_id, CAST(CASE WHEN rk < rem * (q + 1) THEN rk // (q + 1) ELSE rem + (rk - rem * (q + 1)) // greatest(q, 1) END AS BIGINT) AS fold
 FROM q"""
+
+# Window statistics in long form joined with the subject split (same CTE chain as the statistics job).
+SCALE_FEATURES_SQL = with_ctes(LABELLED_CTE, SUBJECTS_CTE, WINDOW_LABELS_CTE) + """
+, fw AS (
+  SELECT w.recording_id, w.window_id, w.majority AS behavior, s.subject_id
+  FROM wlab w LEFT JOIN subjects s USING (recording_id) WHERE w.majority <> 'unknown' AND w.top >= 0.8 * w.size),
+grp AS (SELECT DISTINCT subject_id FROM fw),
+gsplit AS (
+  SELECT subject_id, CASE WHEN row_number() OVER (ORDER BY md5('42:' || subject_id), subject_id) - 1
+                              < ceil(0.2 * count(*) OVER ()) THEN 'test' ELSE 'train' END AS split FROM grp),
+fws AS (SELECT fw.*, g.split FROM fw JOIN gsplit g USING (subject_id)),
+stats AS (""" + BASIC_STATS_SQL.replace("WITH ", "WITH ", 1) + """),
+long AS (
+  SELECT s.recording_id, s.window_id, s.axis, f.split, u.statistic, u.value
+  FROM stats s JOIN fws f USING (recording_id, window_id)
+  CROSS JOIN LATERAL (VALUES ('mean', s.mean), ('median', s.median), ('std', s.std), ('min', s.min),
+                             ('max', s.max), ('range', s.range)) AS u(statistic, value)),
+par AS (
+  SELECT axis, statistic, avg(value) FILTER (WHERE split = 'train') AS mu,
+         stddev_pop(value) FILTER (WHERE split = 'train') AS sd FROM long GROUP BY axis, statistic)
+SELECT l.recording_id, l.window_id, l.axis, l.statistic,
+       CASE WHEN l.value IS NULL THEN NULL WHEN p.sd = 0 THEN 0.0 ELSE (l.value - p.mu) / p.sd END AS scaled
+FROM long l JOIN par p USING (axis, statistic)"""
