@@ -271,3 +271,79 @@ def test_lstm_learns_separable_sequences(spark):
     model = train(df.filter("id < 240"), df.filter("id >= 240"), ["a", "b", "c"], 4, 3, hidden=32, epochs=40)
     out = predict(df.filter("id >= 240"), model).toPandas()
     assert (out.behavior == out.predicted).mean() >= 0.9
+
+
+# --- sample-level jobs without reference SQL ------------------------------------
+
+def _resample_brute(samples: pd.DataFrame, width_ms: int = 40) -> pd.DataFrame:
+    out = []
+    for rec, g in samples.groupby("recording_id"):
+        t = g.ts.astype("int64") // 1000  # microseconds
+        day0 = (t.min() // 86_400_000_000) * 86_400_000_000
+        b = (t - day0) // (width_ms * 1000)
+        means = g.assign(b=b.to_numpy()).groupby("b")[["acc_x", "acc_y", "acc_z"]].mean()
+        grid = means.reindex(range(int(b.min()), int(b.max()) + 1))
+        filled = grid.interpolate(method="linear")
+        filled["recording_id"] = rec
+        filled["bin_start"] = pd.to_datetime((day0 + filled.index.to_numpy() * width_ms * 1000) * 1000)
+        out.append(filled.reset_index(drop=True))
+    return pd.concat(out, ignore_index=True)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_resample_matches_brute_force(spark, request, which):
+    from tagflow.plans import samples as S
+
+    d = request.getfixturevalue(which)
+    raw = S.ingest_raw_samples(spark, d).toPandas()
+    raw = raw[raw.ts != pd.Timestamp(S.LOGGER_RESET_TIME)]
+    want = _resample_brute(raw).sort_values(["recording_id", "bin_start"]).reset_index(drop=True)
+    got = S.resample(spark, d).toPandas().sort_values(["recording_id", "bin_start"]).reset_index(drop=True)
+    assert len(got) == len(want)
+    assert (got.recording_id.to_numpy() == want.recording_id.to_numpy()).all()
+    assert (pd.to_datetime(got.bin_start).to_numpy() == want.bin_start.to_numpy()).all()
+    for c in ("acc_x", "acc_y", "acc_z"):
+        a, b = got[c].to_numpy(dtype=float), want[c].to_numpy(dtype=float)
+        assert (np.isnan(a) == np.isnan(b)).all()
+        assert np.allclose(a[~np.isnan(a)], b[~np.isnan(b)], rtol=1e-9, atol=1e-12)
+
+
+def test_standardize_orientation_points_mean_along_z(spark, medium_dir):
+    from tagflow.plans import samples as S
+
+    raw = S.ingest_raw_samples(spark, medium_dir).toPandas()
+    out = S.standardize_orientation_job(spark, medium_dir).toPandas()
+    assert len(out) == len(raw)
+    for rec, g in out.groupby("recording_id"):
+        src = raw[raw.recording_id == rec][["acc_x", "acc_y", "acc_z"]].dropna()
+        m = src.mean().to_numpy()
+        rot = g[["acc_x", "acc_y", "acc_z"]].dropna().mean().to_numpy()
+        norm = np.linalg.norm(m)
+        gdir = m / norm
+        if np.hypot(gdir[0], gdir[1]) > 1e-3:
+            assert np.allclose(rot, [0.0, 0.0, norm], atol=1e-9)
+
+
+def test_balance_windows_whole_windows(spark, medium_dir):
+    from tagflow.plans import windows as W
+
+    out = TR.balance_windows(spark, medium_dir).toPandas()
+    labels = W.window_label(spark, medium_dir).toPandas()
+    per_window = out.groupby(["recording_id", "window_id"]).size()
+    assert (per_window == 50).all()
+    chosen = out.drop_duplicates(["recording_id", "window_id"])
+    m = labels.groupby("majority").size().min()
+    assert set(chosen.groupby("majority").size()) == {m}
+    assert chosen.majority.nunique() == labels.majority.nunique()
+
+
+def test_feature_table_agrees_with_statistics_jobs(spark, medium_dir):
+    from tagflow.plans import features as FT
+
+    table = FT.feature_table(FT.Inputs(spark, medium_dir)).toPandas()
+    assert len(table.columns) == 6 + 64
+    stats = FT.basic_stats(spark, medium_dir).toPandas()
+    x = stats[stats.axis == "x"].merge(table, on=["recording_id", "window_id"])
+    assert len(x) == len(table)
+    assert np.allclose(x["mean"], x["acc_x_mean"], equal_nan=True)
+    assert (table.behavior != "unknown").all() and (table.label_purity >= 0.8).all()
