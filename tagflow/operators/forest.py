@@ -82,6 +82,9 @@ def forest_pipeline(
         featuresCol="features", labelCol="label_code", numTrees=num_trees, maxDepth=max_depth,
         minInstancesPerNode=min_instances, featureSubsetStrategy="sqrt", impurity="gini", seed=seed,
         maxBins=32, subsamplingRate=1.0, bootstrap=True,
+        # Deep trees: more nodes split per pass over the data, and node ids kept
+        # with the rows instead of re-walking every tree each pass.
+        maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10,
         **({"weightCol": weight} if weight else {}),
     )
     return Pipeline(stages=[indexer, assembler, rf])

@@ -104,7 +104,7 @@ def model_io(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     return j.withColumn("identical", F.col("predicted") == F.col("predicted_loaded"))
 
 
-def forest_grid_search(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:
+def forest_grid_search(spark: SparkSession, data_dir: str, parallelism: int = 8) -> DataFrame:
     """Cross-validate the settings grid by weighted F1 over five subject folds, then refit the best.
 
     Folds hold whole training subjects. Returns one row per setting with its
