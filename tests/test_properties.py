@@ -347,3 +347,34 @@ def test_feature_table_agrees_with_statistics_jobs(spark, medium_dir):
     assert len(x) == len(table)
     assert np.allclose(x["mean"], x["acc_x_mean"], equal_nan=True)
     assert (table.behavior != "unknown").all() and (table.label_purity >= 0.8).all()
+
+
+# --- sources -------------------------------------------------------------------
+
+def test_column_aliases_resolve_in_priority_order():
+    from tagflow.sources.samples import resolve_columns
+
+    m = resolve_columns(["id", "tag_id", "timestamp", "ax", "accY", "acc_z"])
+    assert m == {"recording_id": "tag_id", "datetime": "timestamp", "acc_x": "ax", "acc_y": "accY", "acc_z": "acc_z"}
+    assert resolve_columns(["id", "time", "x", "y", "z"])["recording_id"] == "id"
+    with pytest.raises(ValueError):
+        resolve_columns(["bird_id", "x", "y", "z"])
+
+
+def test_sample_files_round_trip(spark, small_dir):
+    from tagflow.plans.calibration import calibration_job
+    from tagflow.sources.files import CALIBRATED_FILE_SCHEMA, read_sample_files
+
+    base = tempfile.mkdtemp(prefix="tagflow-files-")
+    cal = calibration_job(spark, small_dir, os.path.join(base, "run"))
+    ids = [r["recording_id"] for r in cal.select("recording_id").distinct().collect()]
+    for rid in ids:
+        cal.filter(F.col("recording_id") == rid).write.option("header", True).csv(os.path.join(base, "csv", f"{rid}"))
+    first, rest = ids[: len(ids) // 2], ids[len(ids) // 2:]
+    groups = [[os.path.join(base, "csv", f"{r}") for r in first], [os.path.join(base, "csv", f"{r}") for r in rest],
+              [os.path.join(base, "csv", "missing-*")]]
+    back = read_sample_files(spark, groups, fmt="csv", schema=CALIBRATED_FILE_SCHEMA)
+    assert sorted(map(tuple, back.select("recording_id", "idx").collect())) == sorted(
+        map(tuple, cal.select("recording_id", "idx").collect()))
+    with pytest.raises(FileNotFoundError):
+        read_sample_files(spark, [[os.path.join(base, "nothing-*")]], fmt="csv", schema=CALIBRATED_FILE_SCHEMA)
