@@ -378,3 +378,32 @@ def test_sample_files_round_trip(spark, small_dir):
         map(tuple, cal.select("recording_id", "idx").collect()))
     with pytest.raises(FileNotFoundError):
         read_sample_files(spark, [[os.path.join(base, "nothing-*")]], fmt="csv", schema=CALIBRATED_FILE_SCHEMA)
+
+
+# --- streaming -----------------------------------------------------------------
+
+def test_stream_picks_up_new_downloads_once(spark, small_dir):
+    from tagflow.plans.inputs import Inputs
+    from tagflow.sources.calibration import estimate_calibration, params_dict
+    from tagflow.streaming.calibrated import read_stream_table, start_calibration_stream
+
+    inputs = Inputs(spark, small_dir)
+    raw = inputs.tables.acc_samples
+    params = params_dict(estimate_calibration(inputs.tables.calib_poses))
+    base = tempfile.mkdtemp(prefix="tagflow-stream-")
+    source, out = os.path.join(base, "downloads"), os.path.join(base, "out")
+    # Downloads arrive in two parts; the second holds the late rows (larger sample ids).
+    cut = raw.approxQuantile("sample_id", [0.6], 0.0)[0]
+    raw.filter(F.col("sample_id") <= cut).write.parquet(os.path.join(source, "part=1"))
+    q = start_calibration_stream(spark, source, inputs.tables.recordings, params, out)
+    q.awaitTermination()
+    first = read_stream_table(spark, out).count()
+    raw.filter(F.col("sample_id") > cut).write.parquet(os.path.join(source, "part=2"))
+    for _ in range(2):
+        q = start_calibration_stream(spark, source, inputs.tables.recordings, params, out)
+        q.awaitTermination()
+    table = read_stream_table(spark, out)
+    usable = raw.join(inputs.tables.recordings.select(F.col("id").alias("recording_id")), "recording_id", "left_semi")
+    usable = usable.filter(F.try_to_timestamp("datetime", F.lit("yyyy-MM-dd HH:mm:ss.SSS")).isNotNull())
+    assert 0 < first < table.count()
+    assert table.count() == usable.count() == table.select("sample_id").distinct().count()
