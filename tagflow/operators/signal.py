@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagflow.functions.expressions import AXES, micros
@@ -122,15 +122,38 @@ def gaps(samples: DataFrame, max_gap_seconds: float = 1.0, key: str = "recording
     )
 
 
+def exact_median(values: DataFrame, key: str, value: str) -> DataFrame:
+    """Exact median of ``value`` per ``key`` (mean of the two middle values for an even count).
+
+    Values are first counted per distinct (key, value), so a key holding a
+    large share of all rows never has its values gathered in one task; the
+    median is read off the running counts of that histogram. NULL values are
+    ignored; a key without values gets no row.
+    """
+    hist = values.filter(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
+    by_key = Window.partitionBy(key)
+    upto = F.sum("_c").over(by_key.orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
+    h = hist.withColumn("_upto", upto).withColumn("_n", F.sum("_c").over(by_key))
+    lo_pos = F.floor((F.col("_n") - 1) / 2)
+    hi_pos = F.floor(F.col("_n") / 2)
+    # A value covers positions [upto - c, upto); pick the ones covering the two middle positions.
+    covers = lambda pos: (F.col("_upto") - F.col("_c") <= pos) & (pos < F.col("_upto"))
+    return h.groupBy(key).agg(
+        ((F.max(F.when(covers(lo_pos), F.col(value))) + F.max(F.when(covers(hi_pos), F.col(value)))) / 2).alias("median")
+    )
+
+
 def sample_rates(samples: DataFrame, key: str = "recording_id", idx: str = "idx", ts: str = "ts") -> DataFrame:
     """1 / median successive time difference per series; NULL for one sample or a zero median."""
     def build(spec):
         return {"_prev": F.lag(ts, 1).over(spec)}
 
     d = over_series(samples.select(key, idx, ts), build, [key], idx, 1, 0)
-    dt = (micros(ts) - micros("_prev")) / F.lit(1_000_000.0)
-    med = d.groupBy(key).agg(F.median(dt).alias("_med"))
-    return med.select(key, F.when(F.col("_med") > 0, F.lit(1.0) / F.col("_med")).cast("double").alias("rate_hz"))
+    dt = ((micros(ts) - micros("_prev")) / F.lit(1_000_000.0)).alias("_dt")
+    med = exact_median(d.select(key, dt), key, "_dt")
+    every = samples.select(key).distinct()
+    return every.join(med, key, "left").select(
+        key, F.when(F.col("median") > 0, F.lit(1.0) / F.col("median")).cast("double").alias("rate_hz"))
 
 
 def static_width(rate: Column, fallback: int = 50) -> Column:
