@@ -407,3 +407,18 @@ def test_stream_picks_up_new_downloads_once(spark, small_dir):
     usable = usable.filter(F.try_to_timestamp("datetime", F.lit("yyyy-MM-dd HH:mm:ss.SSS")).isNotNull())
     assert 0 < first < table.count()
     assert table.count() == usable.count() == table.select("sample_id").distinct().count()
+
+
+# --- plans ---------------------------------------------------------------------
+
+def test_sample_plans_never_use_a_single_partition(spark, small_dir, capsys):
+    from tagflow.plans import calibration as C
+    from tagflow.plans import features as FT
+
+    inputs = FT.Inputs(spark, small_dir)
+    for df in (FT.feature_table(inputs), C.calibrated_samples(inputs), inputs.labelled):
+        df.explain("formatted")
+        plan = capsys.readouterr().out
+        assert "SinglePartition" not in plan
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+        assert "Scan parquet" in plan and "ReadSchema" in plan
