@@ -50,13 +50,18 @@ def ensure_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or stage tables write below it. Only when the session
-    names none (a local run or a test) is a fresh folder made and registered.
+    Jobs that cut lineage or stage tables write below it. Only a local session
+    that names none (a local run or a test) gets a fresh folder; on a cluster
+    a folder on one machine would not be shared, so the setting is required.
     """
     found = spark.sparkContext.getCheckpointDir()
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
+        if found:
+            spark.sparkContext.setCheckpointDir(found)
     if not found:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         found = tempfile.mkdtemp(prefix="tagflow-ckpt-")
         spark.sparkContext.setCheckpointDir(found)
     return found
