@@ -9,7 +9,6 @@ skewed join partitions (one recording may hold a large share of all samples).
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -69,8 +68,4 @@ def shared_dir(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder below the shared folder for one run of one job."""
-    base = shared_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    path = os.path.join(base, "tagflow-runs", f"{name}-{uuid.uuid4().hex[:12]}")
-    return path
+    return f"{shared_dir(spark).rstrip('/')}/tagflow-runs/{name}-{uuid.uuid4().hex[:12]}"
