@@ -7,9 +7,10 @@
    chunk is indexed six times, once with each value left out.
 3. Sets that meet in an index entry are candidates. A first pass compares
    each set with one member of every entry it is in and joins what matches
-   into components. A second pass compares all remaining pairs of an entry
-   that lie in different components, so a large group of copies does not
-   give all its pairs, yet no link between components is left out.
+   into components. A second pass compares all members of an entry that lie
+   in different components, by longer signatures and in blocks of bounded
+   size. So a large group of copies does not give all its pairs, yet no link
+   between components is left out.
 4. Candidates far apart in signature are dropped, the others are confirmed on
    the full shingle sets.
 
@@ -19,6 +20,8 @@ without words are unlike everything, themselves included.
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -35,16 +38,25 @@ LEAST_PERCENT = 75
 #: Differing places beyond which a pair cannot well be 75 % alike: the mean of 24 plus six standard deviations.
 MOST_DIFFERENCES = 50
 
-_FACTORS = (mix(np.arange(1, SIGNATURE + 1, dtype=np.uint64)) | np.uint64(1))[:, None]
-_BLOCK = 2048
+#: Length of the second pass's signatures of 8 bits, and the same bound for them: the mean of 128 plus 4.5 standard deviations.
+LONG_SIGNATURE, LONG_MOST_DIFFERENCES = 512, 172
+#: Members of one entry that a task compares at once.
+BLOCK_MEMBERS = 1000
 
+_FACTORS = (mix(np.arange(1, LONG_SIGNATURE + 1, dtype=np.uint64)) | np.uint64(1))[:, None]
+_BLOCK = 1024
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """The low 16 bits of the smallest hash under each of SIGNATURE hash functions."""
-    least = np.full(SIGNATURE, np.iinfo(np.uint64).max, dtype=np.uint64)
+
+def smallest_hashes(shingles: np.ndarray, functions: int) -> np.ndarray:
+    """The smallest hash of a set under each of so many hash functions."""
+    least = np.full(functions, np.iinfo(np.uint64).max, dtype=np.uint64)
     for i in range(0, len(shingles), _BLOCK):
-        np.minimum(least, (shingles[None, i:i + _BLOCK] * _FACTORS).min(axis=1), out=least)
-    return (mix(least) & np.uint64(0xFFFF)).astype(np.uint16)
+        np.minimum(least, (shingles[None, i:i + _BLOCK] * _FACTORS[:functions]).min(axis=1), out=least)
+    return mix(least)
+
+
+def signature(shingles: np.ndarray) -> np.ndarray:
+    return (smallest_hashes(shingles, SIGNATURE) & np.uint64(0xFFFF)).astype(np.uint16)
 
 
 def identified(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -69,7 +81,7 @@ def describe(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Dat
 
 
 def index_entries(sets: DataFrame) -> DataFrame:
-    """(entry, node): each chunk of the signature with each of its values left out."""
+    """(entry, slot, node): each chunk of the signature with each of its values left out."""
 
     def rows(batches):
         for batch in batches:
@@ -79,9 +91,71 @@ def index_entries(sets: DataFrame) -> DataFrame:
             terms = mix((values + np.uint64(1)) * weights)
             slot = mix(np.arange(SIGNATURE, dtype=np.uint64)).reshape(CHUNKS, PLACES)
             entries = mix(terms.sum(axis=2, keepdims=True) - terms + slot)
-            yield pd.DataFrame({"entry": entries.reshape(-1).view(np.int64), "node": np.repeat(batch["node"].to_numpy(), SIGNATURE)})
+            yield pd.DataFrame({"entry": entries.reshape(-1).view(np.int64), "slot": np.tile(np.arange(SIGNATURE, dtype=np.int16), n),
+                                "node": np.repeat(batch["node"].to_numpy(), SIGNATURE)})
+
+    return sets.select("node", "signature").mapInPandas(rows, "entry long, slot short, node long")
 
-    return sets.select("node", "signature").mapInPandas(rows, "entry long, node long")
+
+def first_slot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The first index slot in which signature ``a`` meets each row of ``b``."""
+    differs = (b != a).reshape(-1, CHUNKS, PLACES)
+    many = differs.sum(axis=2)
+    chunk = (many <= 1).argmax(axis=1)
+    rows = np.arange(len(b))
+    return chunk * PLACES + np.where(many[rows, chunk] == 1, differs[rows, chunk].argmax(axis=1), 0)
+
+
+def close_pairs(placed: DataFrame, sets: DataFrame, bodies: DataFrame) -> DataFrame:
+    """Pairs (a, b) that meet in an entry of ``placed``, lie in different components and have close signatures.
+
+    Large entries are cut into blocks and each pair of blocks is a group of
+    its own. A pair that meets in several entries is given by the first.
+    """
+
+    def sketch(batches):
+        for batch in batches:
+            batch["sketch"] = [(smallest_hashes(shingle_set(t), LONG_SIGNATURE) & np.uint64(255)).astype(np.uint8).tobytes() for t in batch["body"]]
+            yield batch[["node", "sketch"]]
+
+    marks = bodies.mapInPandas(sketch, "node long, sketch binary").join(sets.select("node", "signature"), "node")
+    blocks = placed.groupBy("entry").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).alias("blocks"))
+    dealt = (placed.join(blocks, "entry").join(marks, "node").withColumn("block", F.pmod(F.hash("node"), F.col("blocks")))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+    group = ["entry", "low", "high"]
+
+    def pairs(group_rows: pd.DataFrame):
+        node, component, block = (group_rows[c].to_numpy() for c in ("node", "component", "block"))
+        marks = np.frombuffer(b"".join(group_rows["sketch"]), dtype=np.uint8).reshape(len(node), LONG_SIGNATURE)
+        short = np.frombuffer(b"".join(group_rows["signature"]), dtype=np.uint16).reshape(len(node), SIGNATURE)
+        slot, split = group_rows["slot"].iloc[0], group_rows["low"].iloc[0] != group_rows["high"].iloc[0]
+        for i in range(len(node) - 1):
+            others = component[i + 1:] != component[i]
+            if split:
+                others &= block[i + 1:] != block[i]
+            at = i + 1 + np.flatnonzero(others)
+            at = at[(marks[at] != marks[i]).sum(axis=1) <= LONG_MOST_DIFFERENCES]
+            if len(at):
+                at = at[first_slot(short[i], short[at]) == slot]
+                yield from ((max(node[i], other), min(node[i], other)) for other in node[at])
+
+    def compare(batches):
+        rest = None
+        for batch in itertools.chain(batches, [None]):
+            rows = rest if batch is None else batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            if rows is None or not len(rows):
+                continue
+            keys = rows[group].to_numpy()
+            starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(axis=1)])
+            ends = np.r_[starts[1:], len(rows)]
+            whole = len(starts) if batch is None else len(starts) - 1
+            found = [p for s, e in zip(starts[:whole], ends) if e - s > 1 for p in pairs(rows.iloc[s:e])]
+            rest = None if batch is None else rows.iloc[starts[-1]:]
+            yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return (dealt.select(*group, "slot", "block", "node", "component", "signature", "sketch")
+            .repartition(*group).sortWithinPartitions(*group).mapInPandas(compare, "a long, b long"))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, bodies: DataFrame) -> DataFrame:
@@ -137,12 +211,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     links = stages.keep(confirmed(pairs, sets, bodies), "links")
     groups = connected_components(stages, links)
 
-    placed = met.select("entry", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = met.select("entry", "slot", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     spread = placed.groupBy("entry").agg((F.min("component") < F.max("component")).alias("open")).where("open").select("entry")
     placed = stages.keep(placed.join(spread, "entry"), "open-entries")
-    other = placed.toDF("entry", "node_b", "component_b")
-    rest = (placed.join(other, "entry").where("component < component_b")
-            .select(F.greatest("node", "node_b").alias("a"), F.least("node", "node_b").alias("b")).distinct())
+    rest = stages.keep(close_pairs(placed, sets, bodies), "pairs")
     more = stages.keep(confirmed(rest.join(pairs, ["a", "b"], "left_anti"), sets, bodies), "links")
     groups = connected_components(stages, links.union(more))
 
