@@ -35,7 +35,9 @@ PLAIN_LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
 PLAIN_PATTERN = (rf" ?[{PLAIN_LETTERS}]+|'(?:[stmd]|re|ve|ll)| ?[0-9]+| ?[^\t-\r {PLAIN_LETTERS}0-9]+"
                  r"|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
 RANK_FILE = "byte_bpe_50k.tiktoken"
-REMEMBERED_PIECES = 500_000
+#: Bounds the memory of a worker: how many pieces it remembers, and twice as many prefixes and token pairs.
+REMEMBERED = 100_000
+ROWS_AT_ONCE = 256
 #: Prefixes of up to so many bytes are looked up across pieces, as words often begin alike.
 SHARED_PREFIX = 32
 
@@ -63,6 +65,8 @@ class PrefixTable:
                 continue
             token = shared.get(data[:end])
             if token is None:
+                if len(shared) >= 2 * REMEMBERED:
+                    shared.clear()
                 token = shared[data[:end]] = self._last_token(end)
             last.append(token)
 
@@ -112,7 +116,7 @@ class ByteBpe:
         """Whether BPE keeps these two tokens when their bytes stand together."""
         known = self.pairs.get((left, right))
         if known is None:
-            if len(self.pairs) > 4 * REMEMBERED_PIECES:
+            if len(self.pairs) >= 2 * REMEMBERED:
                 self.pairs.clear()
             known = self.pairs[left, right] = self._stay_apart(left, right)
         return known
@@ -178,9 +182,8 @@ class _Pieces(dict):
     def __missing__(self, piece: str) -> bytes:
         ids = PrefixTable(self.coder, piece.encode()).ids()
         ids = struct.pack(f"<{len(ids)}I", *ids)
-        if len(self) >= REMEMBERED_PIECES:
+        if len(self) >= REMEMBERED:
             self.clear()
-            self.coder.prefixes.clear()
         if len(piece) < 256:
             self[piece] = ids
         return ids
@@ -207,8 +210,9 @@ def encode_texts(docs: DataFrame, text: str = "text", tokenizer_dir: str | None
     def encode(batches):
         coder = coder_of(lines.value)
         for batch in batches:
-            batch[column] = [coder.encode(t) for t in batch[text]]
-            yield batch
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                some = batch.iloc[at:at + ROWS_AT_ONCE]
+                yield some.assign(**{column: [coder.encode(t).view("<i4") for t in some[text]]})
 
     return docs.mapInPandas(encode, schema)
 
