@@ -38,8 +38,8 @@ LEAST_PERCENT = 75
 #: Differing places beyond which a pair cannot well be 75 % alike: the mean of 24 plus six standard deviations.
 MOST_DIFFERENCES = 50
 
-#: Length of the second pass's signatures of 8 bits, and the same bound for them: the mean of 128 plus 4.5 standard deviations.
-LONG_SIGNATURE, LONG_MOST_DIFFERENCES = 512, 172
+#: Length of the second pass's signatures of 8 bits, and the same bound for them: the mean of 255 plus 4.5 standard deviations.
+LONG_SIGNATURE, LONG_MOST_DIFFERENCES = 1024, 317
 #: Members of one entry that a task compares at once.
 BLOCK_MEMBERS = 1000
 
@@ -106,7 +106,7 @@ def first_slot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return chunk * PLACES + np.where(many[rows, chunk] == 1, differs[rows, chunk].argmax(axis=1), 0)
 
 
-def close_pairs(placed: DataFrame, sets: DataFrame, bodies: DataFrame) -> DataFrame:
+def close_pairs(placed: DataFrame, bodies: DataFrame) -> DataFrame:
     """Pairs (a, b) that meet in an entry of ``placed``, lie in different components and have close signatures.
 
     Large entries are cut into blocks and each pair of blocks is a group of
@@ -116,9 +116,9 @@ def close_pairs(placed: DataFrame, sets: DataFrame, bodies: DataFrame) -> DataFr
     def sketch(batches):
         for batch in batches:
             batch["sketch"] = [(smallest_hashes(shingle_set(t), LONG_SIGNATURE) & np.uint64(255)).astype(np.uint8).tobytes() for t in batch["body"]]
-            yield batch[["node", "sketch"]]
+            yield batch[["node", "signature", "sketch"]]
 
-    marks = bodies.mapInPandas(sketch, "node long, sketch binary").join(sets.select("node", "signature"), "node")
+    marks = bodies.mapInPandas(sketch, "node long, signature binary, sketch binary")
     blocks = placed.groupBy("entry").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).alias("blocks"))
     dealt = (placed.join(blocks, "entry").join(marks, "node").withColumn("block", F.pmod(F.hash("node"), F.col("blocks")))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -158,34 +158,26 @@ def close_pairs(placed: DataFrame, sets: DataFrame, bodies: DataFrame) -> DataFr
             .repartition(*group).sortWithinPartitions(*group).mapInPandas(compare, "a long, b long"))
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, bodies: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose full shingle sets are alike enough."""
-    marks = sets.select("node", "signature")
-    near = (pairs.join(marks.toDF("a", "mark_a"), "a").join(marks.toDF("b", "mark_b"), "b"))
-
-    def close(batches):
-        for batch in batches:
-            if len(batch):
-                a, b = (np.frombuffer(b"".join(batch[c]), dtype=np.uint16).reshape(-1, SIGNATURE) for c in ("mark_a", "mark_b"))
-                batch = batch[(a != b).sum(axis=1) <= MOST_DIFFERENCES]
-            yield batch[["a", "b"]]
-
-    near = near.select("a", "b", "mark_a", "mark_b").mapInPandas(close, "a long, b long")
-    full = near.join(bodies.toDF("a", "body_a"), "a").join(bodies.toDF("b", "body_b"), "b").select("a", "b", "body_a", "body_b")
+def confirmed(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) that are close in signature and whose full shingle sets are alike enough."""
 
     def alike(batches):
         known, of = None, None
         for batch in batches:
             keep = []
-            for a, x, y in zip(batch["b"], batch["body_b"], batch["body_a"]):
-                if a != known:
-                    known, of = a, shingle_set(x)
-                other = shingle_set(y)
+            for b, mark_a, mark_b, body_a, body_b in batch[["b", "mark_a", "mark_b", "body_a", "body_b"]].itertuples(index=False, name=None):
+                if np.count_nonzero(np.frombuffer(mark_a, dtype=np.uint16) != np.frombuffer(mark_b, dtype=np.uint16)) > MOST_DIFFERENCES:
+                    keep.append(False)
+                    continue
+                if b != known:
+                    known, of = b, shingle_set(body_b)
+                other = shingle_set(body_a)
                 common = len(np.intersect1d(of, other, assume_unique=True))
                 keep.append(100 * common >= LEAST_PERCENT * (len(of) + len(other) - common))
             yield batch.loc[np.array(keep, dtype=bool), ["a", "b"]]
 
-    return full.mapInPandas(alike, "a long, b long")
+    both = pairs.join(bodies.toDF("a", "mark_a", "body_a"), "a").join(bodies.toDF("b", "mark_b", "body_b"), "b")
+    return both.select("a", "b", "mark_a", "mark_b", "body_a", "body_b").mapInPandas(alike, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", stages: tables.Stages | None = None) -> DataFrame:
@@ -205,17 +197,17 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     met = stages.keep(met, "entries")
 
     pairs = stages.keep(met.where("node <> pivot").select(F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b")).distinct(), "pairs")
-    samples = sets.join(met.select("node").distinct(), "node").select("node", F.col("sample.doc_id").alias("of"), "sample.version")
+    samples = sets.join(met.select("node").distinct(), "node").select("node", "signature", F.col("sample.doc_id").alias("of"), "sample.version")
     bodies = identified(docs, doc_id, text).join(samples, "version").where(F.col("id").eqNullSafe(F.col("of")))
-    bodies = stages.keep(bodies.select("node", "body"), "bodies")
-    links = stages.keep(confirmed(pairs, sets, bodies), "links")
+    bodies = stages.keep(bodies.select("node", "signature", "body"), "bodies")
+    links = stages.keep(confirmed(pairs, bodies), "links")
     groups = connected_components(stages, links)
 
     placed = met.select("entry", "slot", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     spread = placed.groupBy("entry").agg((F.min("component") < F.max("component")).alias("open")).where("open").select("entry")
     placed = stages.keep(placed.join(spread, "entry"), "open-entries")
-    rest = stages.keep(close_pairs(placed, sets, bodies), "pairs")
-    more = stages.keep(confirmed(rest.join(pairs, ["a", "b"], "left_anti"), sets, bodies), "links")
+    rest = stages.keep(close_pairs(placed, bodies), "pairs")
+    more = stages.keep(confirmed(rest.join(pairs, ["a", "b"], "left_anti"), bodies), "links")
     groups = connected_components(stages, links.union(more))
 
     members = sets.select("node", "first").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
