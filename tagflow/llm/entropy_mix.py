@@ -98,7 +98,8 @@ def mix(stages: tables.Stages, docs: DataFrame, weights: tuple[float, ...] = WEI
     """(doc_id, source, tie, size, source_size, target, copies) for documents of (doc_id, source, text).
 
     Documents of a source are rounded in order of size, so what one leaves out
-    a neighbour of nearly the same size makes up for.
+    a neighbour of nearly the same size makes up for. Only a source whose
+    target is small next to its largest document can end up far from it.
     """
     sized = stages.keep(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("tie")), "sizes")
     goals = targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
