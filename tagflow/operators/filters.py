@@ -144,8 +144,11 @@ class ZeroPhase:
         return y
 
     def apply(self, x: np.ndarray, pad_start: bool = True, pad_end: bool = True) -> np.ndarray:
-        """Forward then backward pass; odd reflection at the ends marked as true series ends."""
-        e = self.padlen
+        """Forward then backward pass; odd reflection at the ends marked as true series ends.
+
+        A series too short for the usual padding is reflected as far as it goes.
+        """
+        e = min(self.padlen, x.shape[0] - 1)
         parts = []
         if pad_start:
             parts.append(2 * x[0] - x[e:0:-1])
@@ -172,8 +175,7 @@ def filter_series(
     """Zero-phase filter ``columns`` of every series; returns ``key, idx`` and the filtered columns.
 
     NULL values are bridged by linear interpolation for filtering and stay
-    NULL in the output. A series no longer than the padding (``3 · order``
-    rows plus one) cannot be filtered and gets NULLs.
+    NULL in the output.
     """
     zp = ZeroPhase(b, a)
     margin = zp.length
@@ -194,12 +196,11 @@ def filter_series(
         values = pdf[cols].astype("float64")
         missing = values.isna().to_numpy()
         res = np.full(values.shape, np.nan)
-        if n_total > zp.padlen:
-            filled = values.interpolate(limit_direction="both").to_numpy()
-            usable = ~np.isnan(filled).any(axis=0)
-            if usable.any():
-                res[:, usable] = zp.apply(filled[:, usable], positions[0] == 0, positions[-1] == n_total - 1)
-            res[missing] = np.nan
+        filled = values.interpolate(limit_direction="both").to_numpy()
+        usable = ~np.isnan(filled).any(axis=0)
+        if usable.any():
+            res[:, usable] = zp.apply(filled[:, usable], positions[0] == 0, positions[-1] == n_total - 1)
+        res[missing] = np.nan
         for j, c in enumerate(cols):
             out[c] = res[core, j]
         return out

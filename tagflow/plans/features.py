@@ -166,7 +166,7 @@ def window_features(
     sig = sig.filter(keep)
     feats = spectral_features(spectra(cross_features(time_features(sig))), size, rate_hz)
     if not has_subject and subjects is not None:
-        feats = feats.join(F.broadcast(subjects.select("recording_id", "subject_id")), "recording_id", "left")
+        feats = feats.join(subjects.select("recording_id", "subject_id"), "recording_id", "left")
     return drop_internal(feats).select(*METADATA_COLUMNS, *[F.col(c).cast("double").alias(c) for c in FEATURE_COLUMNS])
 
 

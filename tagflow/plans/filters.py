@@ -1,38 +1,51 @@
 """Zero-phase Butterworth filter jobs over the raw axes of every recording.
 
-Cut-offs are relative to the Nyquist frequency of ``rate_hz`` (25 Hz by
-default), and every recording is filtered with the same coefficients.
+Loggers sample at different rates, so each recording is filtered at its own:
+the rate is estimated from its time steps and rounded to whole hertz, and one
+filter is designed per distinct rate. A cut-off at or above half the rate is
+set just below it, as the recording holds nothing beyond.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagflow.operators.filters import butterworth, filter_series
+from tagflow.operators.signal import sample_rates
 from tagflow.plans.inputs import Inputs
 
-DEFAULT_RATE_HZ = 25.0
+DEFAULT_RATE_HZ = 25
 ORDER = 4
+HIGHEST_CUTOFF = 0.98
+
+
+def filter_at_own_rate(samples: DataFrame, cutoff: float | tuple[float, float], btype: str) -> DataFrame:
+    """Filter numbered samples (recording_id, idx, ts, n_rec and axes) with cut-offs in hertz."""
+    rate = F.greatest(F.lit(1), F.coalesce(F.bround("rate_hz", 0).cast("int"), F.lit(DEFAULT_RATE_HZ))).alias("rate")
+    rates = sample_rates(samples).select("recording_id", rate)
+    found = sorted(r["rate"] for r in rates.select("rate").distinct().collect()) or [DEFAULT_RATE_HZ]
 
+    def filtered(hz: int) -> DataFrame:
+        share = [min(c / (hz / 2.0), HIGHEST_CUTOFF) for c in (cutoff if isinstance(cutoff, tuple) else (cutoff,))]
+        b, a = butterworth(ORDER, share if len(share) > 1 else share[0], btype)
+        return filter_series(samples.join(rates.where(F.col("rate") == hz), "recording_id", "left_semi"), b, a)
 
-def _filtered(spark: SparkSession, data_dir: str, cutoff, btype: str, rate_hz: float) -> DataFrame:
-    nyquist = rate_hz / 2.0
-    wn = [c / nyquist for c in cutoff] if isinstance(cutoff, (list, tuple)) else cutoff / nyquist
-    b, a = butterworth(ORDER, wn, btype)
-    return filter_series(Inputs(spark, data_dir).samples, b, a)
+    return reduce(DataFrame.unionByName, map(filtered, found))
 
 
-def lowpass_filter(spark: SparkSession, data_dir: str, cutoff: float = 5.0, rate_hz: float = DEFAULT_RATE_HZ) -> DataFrame:
+def lowpass_filter(spark: SparkSession, data_dir: str, cutoff: float = 5.0) -> DataFrame:
     """Zero-phase fourth-order low-pass at ``cutoff`` Hz of each axis per recording."""
-    return _filtered(spark, data_dir, cutoff, "low", rate_hz)
+    return filter_at_own_rate(Inputs(spark, data_dir).samples, cutoff, "low")
 
 
-def highpass_filter(spark: SparkSession, data_dir: str, cutoff: float = 0.5, rate_hz: float = DEFAULT_RATE_HZ) -> DataFrame:
+def highpass_filter(spark: SparkSession, data_dir: str, cutoff: float = 0.5) -> DataFrame:
     """Zero-phase fourth-order high-pass at ``cutoff`` Hz of each axis per recording."""
-    return _filtered(spark, data_dir, cutoff, "high", rate_hz)
+    return filter_at_own_rate(Inputs(spark, data_dir).samples, cutoff, "high")
 
 
-def bandpass_filter(spark: SparkSession, data_dir: str, low: float = 0.5, high: float = 10.0,
-                    rate_hz: float = DEFAULT_RATE_HZ) -> DataFrame:
+def bandpass_filter(spark: SparkSession, data_dir: str, low: float = 0.5, high: float = 10.0) -> DataFrame:
     """Zero-phase fourth-order band-pass from ``low`` to ``high`` Hz of each axis per recording."""
-    return _filtered(spark, data_dir, (low, high), "band", rate_hz)
+    return filter_at_own_rate(Inputs(spark, data_dir).samples, (low, high), "band")

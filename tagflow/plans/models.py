@@ -32,7 +32,7 @@ def split_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table with each window's ``split``, stored in the shared checkpoint folder."""
     shared_dir(spark)
     inputs = Inputs(spark, data_dir)
-    t = feature_table(inputs).join(F.broadcast(subject_split(inputs)), "subject_id", "left")
+    t = feature_table(inputs).join(subject_split(inputs), "subject_id", "left")
     return t.checkpoint(eager=True)
 
 
@@ -114,7 +114,7 @@ def forest_grid_search(spark: SparkSession, data_dir: str, parallelism: int = 8)
     train = table.filter(F.col("split") == "train")
     folds = group_folds(train.select("subject_id"), "subject_id", CV_FOLDS)
     scaler = fit_scaler(train, FEATURE_COLUMNS)
-    data = with_class_weights(scaler.apply(train), "behavior").join(F.broadcast(folds), "subject_id")
+    data = with_class_weights(scaler.apply(train), "behavior").join(folds, "subject_id")
     data = data.withColumn("fold", F.col("fold").cast("int"))
     pipeline = forest_pipeline(FEATURE_COLUMNS)
     rf = pipeline.getStages()[-1]

@@ -464,11 +464,14 @@ LOGGER_RESET_TIME = "2000-01-01 00:00:00"
 def resample(spark: SparkSession, data_dir: str, rate_hz: float = 25.0) -> DataFrame:
     """Each recording on a regular grid of bin means, empty bins filled linearly.
 
-    Samples stamped with the logger-reset time are left out: they carry no
-    real time, and one of them would stretch a recording's grid over decades.
+    The logger-reset time is no real time: samples that carry it form one bin
+    of their own, as one of them would stretch a recording's grid over decades.
     """
-    s = Inputs(spark, data_dir).samples.filter(F.col("ts") != F.to_timestamp(F.lit(LOGGER_RESET_TIME)))
-    return resample_bins(s, rate_hz)
+    s = Inputs(spark, data_dir).samples
+    reset = F.to_timestamp(F.lit(LOGGER_RESET_TIME))
+    unset = (s.filter(F.col("ts") == reset).groupBy("recording_id", F.col("ts").alias("bin_start"))
+             .agg(*[F.avg(c).alias(c) for c in ("acc_x", "acc_y", "acc_z")]))
+    return resample_bins(s.filter(F.col("ts") != reset), rate_hz).unionByName(unset)
 
 
 def split_by_subject(spark: SparkSession, data_dir: str, endings=("1", "7")) -> DataFrame:

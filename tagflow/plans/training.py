@@ -42,7 +42,7 @@ def feature_windows(inputs: Inputs, min_purity: float = MIN_PURITY) -> DataFrame
     w = _labelled_windows(inputs)
     kept = w.filter((F.col("majority") != UNKNOWN) & (F.col("top_share") >= min_purity))
     subj = inputs.subjects.select("recording_id", "subject_id")
-    return kept.join(F.broadcast(subj), "recording_id", "left").select(
+    return kept.join(subj, "recording_id", "left").select(
         "recording_id", "window_id", F.col("majority").alias("behavior"), "subject_id"
     )
 
@@ -60,7 +60,7 @@ def group_split(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def _with_split(inputs: Inputs) -> DataFrame:
-    return feature_windows(inputs).join(F.broadcast(subject_split(inputs)), "subject_id", "left")
+    return feature_windows(inputs).join(subject_split(inputs), "subject_id", "left")
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:

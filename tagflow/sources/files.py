@@ -38,6 +38,17 @@ def _read(spark: SparkSession, paths: Sequence[str], fmt: str, schema: T.StructT
     return reader.format(fmt).load(list(paths))
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path or pattern matches anything; any other error is raised."""
+    try:
+        spark.read.format("binaryFile").load(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
 def read_sample_files(
     spark: SparkSession,
     groups: Sequence[Sequence[str]],
@@ -51,10 +62,10 @@ def read_sample_files(
     """
     frames = []
     for paths in groups:
-        try:
-            df = _read(spark, paths, fmt, schema)
-        except AnalysisException:
+        present = [p for p in paths if _exists(spark, p)]
+        if not present:
             continue
+        df = _read(spark, present, fmt, schema)
         if with_source:
             df = df.withColumn("source_file", F.col("_metadata.file_path"))
         frames.append(df)

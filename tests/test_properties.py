@@ -60,7 +60,7 @@ def test_spark_filter_matches_whole_series_kernel(spark):
     b, a = butterworth(4, 0.4, "low")
     got = filter_series(df, b, a, ["acc_x"], chunk_rows=1000).toPandas().sort_values(["recording_id", "idx"])
     zp = ZeroPhase(b, a)
-    for rec in (1, 2):
+    for rec in (1, 2, 3):
         src = pd.DataFrame([r for r in rows if r[0] == rec], columns=["r", "i", "n", "v"])
         filled = src["v"].interpolate(limit_direction="both").to_numpy()[:, None]
         want = zp.apply(filled)[:, 0]
@@ -68,7 +68,6 @@ def test_spark_filter_matches_whole_series_kernel(spark):
         ok = ~src["v"].isna().to_numpy()
         assert np.allclose(have[ok], want[ok], atol=1e-10)
         assert np.isnan(have[~ok]).all()
-    assert got[got.recording_id == 3]["acc_x"].isna().all()
 
 
 def test_filter_jobs_keep_every_sample(spark, small_dir):
@@ -296,8 +295,9 @@ def test_resample_matches_brute_force(spark, request, which):
 
     d = request.getfixturevalue(which)
     raw = S.ingest_raw_samples(spark, d).toPandas()
-    raw = raw[raw.ts != pd.Timestamp(S.LOGGER_RESET_TIME)]
-    want = _resample_brute(raw).sort_values(["recording_id", "bin_start"]).reset_index(drop=True)
+    unset = raw.ts == pd.Timestamp("2000-01-01")
+    own_bin = raw[unset].groupby(["recording_id", "ts"])[["acc_x", "acc_y", "acc_z"]].mean().reset_index().rename(columns={"ts": "bin_start"})
+    want = pd.concat([_resample_brute(raw[~unset]), own_bin]).sort_values(["recording_id", "bin_start"]).reset_index(drop=True)
     got = S.resample(spark, d).toPandas().sort_values(["recording_id", "bin_start"]).reset_index(drop=True)
     assert len(got) == len(want)
     assert (got.recording_id.to_numpy() == want.recording_id.to_numpy()).all()
@@ -422,3 +422,28 @@ def test_sample_plans_never_use_a_single_partition(spark, small_dir, capsys):
         assert "SinglePartition" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
         assert "Scan parquet" in plan and "ReadSchema" in plan
+
+
+def test_filters_follow_each_recordings_own_rate(spark):
+    """A 5 Hz wave keeps half its amplitude after both passes of a 5 Hz low-pass, whatever the rate."""
+    from tagflow.plans.filters import filter_at_own_rate
+
+    frames = []
+    for rec, hz in enumerate((20, 25, 50, 25)):
+        n = 2000 if rec < 3 else 5
+        t = np.arange(n) / hz
+        frames.append(pd.DataFrame({"recording_id": rec, "idx": np.arange(n), "n_rec": n, "ts": pd.Timestamp("2024-01-01") + pd.to_timedelta(t, unit="s").round("us"),
+                                    "acc_x": np.sin(2 * np.pi * 5 * t + 0.3), "acc_y": 1.0, "acc_z": 0.0}))
+    got = filter_at_own_rate(spark.createDataFrame(pd.concat(frames)), 5.0, "low").toPandas()
+    assert len(got) == 6005 and not got.isna().any().any()
+    for rec in range(3):
+        x = got[got.recording_id == rec].sort_values("idx").acc_x.to_numpy()[500:1500]
+        assert abs(np.sqrt(2 * np.mean(x ** 2)) - 0.5) < 0.01
+
+
+def test_a_missing_path_costs_only_itself(spark, tmp_path):
+    from tagflow.sources.files import read_sample_files
+
+    for name in ("a", "b"):
+        spark.range(10).write.parquet(str(tmp_path / name))
+    assert read_sample_files(spark, [[str(tmp_path / n) for n in ("a", "gone", "b")]]).count() == 20
