@@ -7,6 +7,7 @@ loudly at the scan instead of silently changing a column type downstream.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,9 +77,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Field notes that a study may not have: without poses samples stay uncalibrated, without a field sheet there are no subjects.
+OPTIONAL_TABLES = frozenset({"deployments", "animals", "observations", "calib_poses", "calib_wide"})
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table from ``data_dir`` with its fixed schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one raw table from ``data_dir`` with its fixed schema; an absent optional table is empty."""
+    try:
+        return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    except AnalysisException as e:
+        if name in OPTIONAL_TABLES and e.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], RAW_SCHEMAS[name])
+        raise
 
 
 class Tables:

@@ -447,3 +447,22 @@ def test_a_missing_path_costs_only_itself(spark, tmp_path):
     for name in ("a", "b"):
         spark.range(10).write.parquet(str(tmp_path / name))
     assert read_sample_files(spark, [[str(tmp_path / n) for n in ("a", "gone", "b")]]).count() == 20
+
+
+def test_stream_reads_a_table_of_part_files(spark, small_dir, tmp_path):
+    from tagflow.plans.streaming import streaming_calibrated_samples
+
+    for name, parts in (("acc_samples", 3), ("recordings", 1), ("calib_poses", 1)):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(parts).write.parquet(str(tmp_path / f"{name}.parquet"))
+    got, want = streaming_calibrated_samples(spark, str(tmp_path)), streaming_calibrated_samples(spark, small_dir)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_absent_field_notes_mean_no_calibration_and_no_subjects(spark, small_dir, tmp_path):
+    from tagflow.plans.inputs import Inputs
+
+    for name in ("acc_samples", "recordings"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(str(tmp_path / f"{name}.parquet"))
+    inputs = Inputs(spark, str(tmp_path))
+    assert set(inputs.params.values()) == {0.0, 1.0}
+    assert inputs.tables.deployments.count() == 0 and inputs.subjects.count() == inputs.tables.recordings.count()
