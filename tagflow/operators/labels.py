@@ -46,10 +46,17 @@ def label_samples(
     row_key: str = "sample_id",
     bucket_seconds: int = DEFAULT_LABEL_BUCKET_SECONDS,
     default: str = UNKNOWN,
+    offset_seconds: float = 0.0,
 ) -> DataFrame:
-    """Add ``out``: the label of the last-priority interval holding each sample's time."""
+    """Add ``out``: the label of the last-priority interval holding each sample's time.
+
+    ``offset_seconds`` is added to the sample times when they are compared with
+    the intervals, for loggers whose clock differs from the observer's; ``ts``
+    itself stays as recorded.
+    """
     width = F.lit(bucket_seconds * 1_000_000)
-    s = samples.withColumn("_s_us", micros(ts)).withColumn("_s_b", F.floor(F.col("_s_us") / width))
+    shifted = micros(ts) + F.lit(round(offset_seconds * 1_000_000))
+    s = samples.withColumn("_s_us", shifted).withColumn("_s_b", F.floor(F.col("_s_us") / width))
     ib = interval_buckets(intervals, bucket_seconds, key)
     cond = (
         (s[key] == ib["_o_key"])

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagflow.functions.expressions import hash_bucket, seeded_hash
@@ -116,8 +116,14 @@ def balanced_weights(df: DataFrame, label: str) -> DataFrame:
     return sizes.select(label, F.col("_n_c").cast("long").alias("n_rows"), w.cast("double").alias("weight"))
 
 
-def tail_fraction(df: DataFrame, order: Sequence[str], bucket: Column, fraction: float, out: str = "validation") -> DataFrame:
-    """Mark the last ``floor(fraction · rows)`` rows in ``order`` (``bucket`` monotone in it)."""
-    r = number_rows(df, [], bucket, list(order), out="_pos", total="_n")
+def tail_fraction(df: DataFrame, key: str, position: str, fraction: float, out: str = "validation",
+                  bucket_size: int = 1 << 16) -> DataFrame:
+    """Mark the last ``floor(fraction · rows)`` rows ordered by ``key``, then ``position``.
+
+    Rows are ranked within ``bucket_size`` positions of a key, so a key that
+    holds most rows is ranked by many tasks.
+    """
+    bucket = F.struct(F.col(key).alias("key"), F.floor(F.col(position) / F.lit(bucket_size)).alias("range"))
+    r = number_rows(df, [], bucket, [key, position], out="_pos", total="_n")
     cut = F.col("_n") - F.floor(F.col("_n") * F.lit(fraction))
     return r.withColumn(out, F.col("_pos") >= cut).drop("_pos", "_n")

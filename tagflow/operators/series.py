@@ -144,6 +144,19 @@ def over_series(
     return h.withColumns(build(spec)).filter(F.col("_core")).drop("_chunk", "_core")
 
 
+def join_per_series(samples: DataFrame, table: DataFrame, last_idx: str, keys: Sequence[str] = ("recording_id",),
+                    idx: str = "idx", chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Inner join of samples with a table of one row per series, a long series spread over many tasks.
+
+    ``last_idx`` names the table's column with the largest ``idx`` of the series;
+    each row is copied once per ``chunk_rows`` positions and joined on those too.
+    """
+    part = F.floor(F.col(idx) / F.lit(chunk_rows)).cast("long")
+    last = F.floor(F.col(last_idx) / F.lit(chunk_rows)).cast("long")
+    copies = table.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), last))).drop(last_idx)
+    return samples.withColumn("_part", part).join(copies, [*keys, "_part"]).drop("_part")
+
+
 def centred_bounds(width: int) -> tuple[int, int]:
     """Rows before and after the current one in a centred frame of ``width`` rows."""
     width = max(1, int(width))
@@ -242,8 +255,12 @@ def edge_padded_mean(
     if width < 2:
         return df
     b, a = centred_bounds(width)
-    firsts = df.filter(F.col(idx) == 0).select(*keys, *[F.col(c).alias(f"_first_{c}") for c in columns])
-    lasts = df.filter(F.col(idx) == F.col(n_col) - 1).select(*keys, *[F.col(c).alias(f"_last_{c}") for c in columns])
+    first, last = F.col(idx) == 0, F.col(idx) == F.col(n_col) - 1
+    ends = df.filter(first | last).groupBy(*keys).agg(
+        F.max(idx).alias("_last_idx"),
+        *[F.max(F.when(first, F.col(c))).alias(f"_first_{c}") for c in columns],
+        *[F.max(F.when(last, F.col(c))).alias(f"_last_{c}") for c in columns],
+    )
 
     def build(spec: WindowSpec) -> dict[str, Column]:
         frame = spec.rowsBetween(-b, a)
@@ -255,7 +272,7 @@ def edge_padded_mean(
         return res
 
     framed = over_series(df, build, keys, idx, b, a, chunk_rows)
-    j = framed.join(firsts, list(keys), "left").join(lasts, list(keys), "left")
+    j = join_per_series(framed, ends, "_last_idx", keys, idx, chunk_rows)
     missing_left = F.greatest(F.lit(0), F.lit(b) - F.col(idx))
     missing_right = F.greatest(F.lit(0), F.col(idx) + F.lit(a) - (F.col(n_col) - 1))
     res = {}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tagflow.functions.expressions import AXES, micros
 from tagflow.operators.linking import link_next
-from tagflow.operators.series import over_series
+from tagflow.operators.series import join_per_series, over_series
 
 
 def zscore(samples: DataFrame, columns: Sequence[str], out: Sequence[str], key: str = "recording_id") -> DataFrame:
@@ -94,7 +94,8 @@ def standardize_orientation(samples: DataFrame, key: str = "recording_id") -> Da
     return j.withColumns(res).drop(*[f"r{i}{k}" for i in range(3) for k in range(3)])
 
 
-def remove_outliers(samples: DataFrame, columns: Sequence[str], n_std: float = 3.0, key: str = "recording_id") -> DataFrame:
+def remove_outliers(samples: DataFrame, columns: Sequence[str], n_std: float = 3.0, key: str = "recording_id",
+                    idx: str = "idx") -> DataFrame:
     """Keep rows within mean ± n_std sample deviations, column after column.
 
     Each column's statistics use the rows kept by the previous columns. NULL
@@ -102,8 +103,8 @@ def remove_outliers(samples: DataFrame, columns: Sequence[str], n_std: float = 3
     """
     kept = samples
     for c in columns:
-        stats = kept.groupBy(key).agg(F.avg(c).alias("_mu"), F.stddev_samp(c).alias("_sd"))
-        j = kept.join(stats, key, "inner")
+        stats = kept.groupBy(key).agg(F.avg(c).alias("_mu"), F.stddev_samp(c).alias("_sd"), F.max(idx).alias("_last_idx"))
+        j = join_per_series(kept, stats, "_last_idx", [key], idx)
         lo = F.col("_mu") - F.lit(n_std) * F.col("_sd")
         hi = F.col("_mu") + F.lit(n_std) * F.col("_sd")
         kept = j.filter(F.col(c).isNotNull() & F.col("_sd").isNotNull() & (F.col(c) >= lo) & (F.col(c) <= hi)).drop("_mu", "_sd")

@@ -158,7 +158,7 @@ def tail_validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     w = _with_split(inputs).filter(F.col("split") == "train").drop("split", "subject_id")
     s = sequences(w)
-    return tail_fraction(s, ["recording_id", "last_window_id"], F.col("recording_id"), VALIDATION_FRACTION).select(
+    return tail_fraction(s, "recording_id", "last_window_id", VALIDATION_FRACTION).select(
         "recording_id", "last_window_id", "validation"
     )
 

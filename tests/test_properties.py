@@ -466,3 +466,58 @@ def test_absent_field_notes_mean_no_calibration_and_no_subjects(spark, small_dir
     inputs = Inputs(spark, str(tmp_path))
     assert set(inputs.params.values()) == {0.0, 1.0}
     assert inputs.tables.deployments.count() == 0 and inputs.subjects.count() == inputs.tables.recordings.count()
+
+
+def test_hmm_in_chunks_equals_whole_sequences(spark):
+    from tagflow.operators.hmm import _chunked, _spans_chunks, decode, em_round, fit_hmm
+
+    rng = np.random.default_rng(5)
+    rows = []
+    for rec, n in ((1, 90), (2, 7), (3, 31)):
+        state = 0
+        for w in range(n):
+            state = state if rng.random() < 0.8 else 1 - state
+            rows.append((rec, w, *[float(v) for v in rng.normal(1.5 * state, 1.0, 2)]))
+    df = spark.createDataFrame(rows, "recording_id int, window_id long, f1 double, f2 double")
+    feats = ["f1", "f2"]
+    params = fit_hmm(df, feats, n_states=2, n_iter=4, tol=-1.0)
+
+    def statistics(chunk_windows):
+        chunks = _chunked(df, feats, "recording_id", "window_id", chunk_windows)
+        return em_round(chunks, feats, params, "recording_id", "window_id", _spans_chunks(chunks, "recording_id"))
+
+    for one, other in zip(statistics(1000), statistics(10)):
+        np.testing.assert_allclose(one, other, rtol=1e-9, atol=1e-9)
+
+    def table(chunk_windows, posteriors):
+        found = decode(df, feats, params, posteriors=posteriors, chunk_windows=chunk_windows)
+        return found.toPandas().sort_values(["recording_id", "window_id"])
+
+    a, b = table(1000, False), table(10, False)
+    assert len(b) == len(rows)
+    assert a["state"].tolist() == b["state"].tolist()
+    np.testing.assert_allclose(a["log_probability"], b["log_probability"], rtol=1e-9)
+    p, q = (np.stack(table(c, True)["probability"]) for c in (1000, 10))
+    np.testing.assert_allclose(p, q, atol=1e-9)
+    np.testing.assert_allclose(q.sum(axis=1), 1.0)
+
+
+def test_labels_follow_the_clock_offset(spark):
+    from tagflow.operators.labels import label_samples
+
+    samples = spark.sql("""SELECT 1 AS recording_id, id AS sample_id, timestamp_seconds(id) AS ts FROM range(200)""")
+    seen = spark.sql("""SELECT 1 AS recording_id, 1 AS obs_seq, 'feeding' AS behavior, true AS usable,
+                               timestamp_seconds(100) AS start_time, timestamp_seconds(110) AS end_time""")
+    for offset, first in ((0.0, 100), (90.0, 10), (-30.0, 130)):
+        got = label_samples(samples, seen, offset_seconds=offset).filter("behavior = 'feeding'").select("sample_id").toPandas()
+        assert sorted(got["sample_id"]) == list(range(first, first + 11))
+
+
+def test_samples_of_a_long_series_meet_their_series_row_in_many_parts(spark):
+    from tagflow.operators.series import join_per_series
+
+    samples = spark.sql("SELECT if(id < 90, 1, 2) AS recording_id, if(id < 90, id, id - 90) AS idx FROM range(100)")
+    table = spark.createDataFrame([(1, 89, 0.5), (2, 9, 1.5)], "recording_id int, last long, v double")
+    got = join_per_series(samples, table, "last", chunk_rows=10).toPandas()
+    assert len(got) == 100
+    assert (got["v"] == got["recording_id"] - 0.5).all()
