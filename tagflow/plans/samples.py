@@ -26,15 +26,24 @@ from tagflow.operators.signal import (
 )
 from tagflow.plans.inputs import Inputs
 from tagflow.plans.sql import LABELLED_CTE, SAMPLES_CTE, SUBJECTS_CTE, with_ctes
+from tagflow.session import run_folder
 from tagflow.sources.samples import parse_samples, rejected_samples, sample_table
 
 RAW_AXES = ("acc_x", "acc_y", "acc_z")
 STATIC_AXES = ("static_x", "static_y", "static_z")
 
 
-def ingest_raw_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed, ordered sample table with external recording ids (bad rows set aside)."""
-    return sample_table(Inputs(spark, data_dir).samples)
+def ingest_raw_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the typed, ordered sample table with external recording ids, and return it as stored.
+
+    The table goes to ``samples`` below the output folder, and rows with an
+    unparseable time or an unregistered recording go to ``rejected``.
+    """
+    out = out_dir or run_folder(spark, "ingest")
+    inputs = Inputs(spark, data_dir)
+    rejected_samples(inputs.tables.acc_samples, inputs.tables.recordings).write.mode("overwrite").parquet(f"{out}/rejected")
+    sample_table(inputs.samples).write.mode("overwrite").parquet(f"{out}/samples")
+    return spark.read.parquet(f"{out}/samples")
 
 
 INGEST_RAW_SAMPLES_SQL = with_ctes(SAMPLES_CTE) + """

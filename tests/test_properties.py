@@ -521,3 +521,23 @@ def test_samples_of_a_long_series_meet_their_series_row_in_many_parts(spark):
     got = join_per_series(samples, table, "last", chunk_rows=10).toPandas()
     assert len(got) == 100
     assert (got["v"] == got["recording_id"] - 0.5).all()
+
+
+def test_ingest_stores_samples_and_rejected_rows(spark, odd_dir, tmp_path):
+    from tagflow.plans.samples import ingest_raw_samples
+
+    got = ingest_raw_samples(spark, odd_dir, str(tmp_path)).count()
+    rejected = spark.read.parquet(f"{tmp_path}/rejected").count()
+    assert got == spark.read.parquet(f"{tmp_path}/samples").count() > 0
+    assert got + rejected == spark.read.parquet(f"{odd_dir}/acc_samples.parquet").count()
+
+
+def test_run_with_the_forest_alone_compares_one_model(spark, small_dir, tmp_path):
+    from tagflow.plans.jobs import evaluation_job, training_job
+
+    fitted = training_job(spark, small_dir, str(tmp_path), sequence_models=())
+    assert [r["model"] for r in fitted.collect()] == ["random_forest"]
+    assert (tmp_path / "training" / "importances").exists()
+    compared = evaluation_job(spark, small_dir, str(tmp_path)).collect()
+    assert [r["model"] for r in compared] == ["random_forest"]
+    assert 0.0 <= compared[0]["f1"] <= 1.0
