@@ -11,12 +11,17 @@ strings are dealt out first, by their own content:
    bytes all repeat as a whole.
 3. Different units with one core are indexed together, one copy of each, and
    the index tells which of their strings repeat.
+4. A passage that many documents hold in different surroundings can give one
+   core more units than an index takes. Their strings are dealt out again as
+   smaller units with longer cores. At last each unit is a single string and
+   its own core, so that counting decides and no index is needed.
 
 Matches never cross documents. Null texts count as empty.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import itertools
 
@@ -31,9 +36,9 @@ from tagflow.llm.suffix_index import repeats
 
 LEAST_BYTES = 400
 GRAM = 32
-#: Strings of one unit start within so many bytes.
-UNIT_STARTS = 128
-#: Bytes that are put into one suffix index.
+#: Strings of one unit start within so many bytes: at first, and each time the units of overfull cores are dealt out again.
+UNIT_STARTS = (128, 16, 1)
+#: Bytes that are put into one suffix index, and the most that the units of one core may bring into it.
 INDEX_BYTES = 2 << 20
 _GRAMS = LEAST_BYTES - GRAM + 1
 _PLACE_BITS = 24
@@ -72,7 +77,7 @@ def sliding_least(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(right[:n], left[width - 1:width - 1 + n])
 
 
-def units(data: np.ndarray) -> tuple[np.ndarray, ...]:
+def units(data: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
     """(start, starts, core, body) of each unit: its first string, how many there are, and hashes of core and bytes."""
     if len(data) < LEAST_BYTES:
         return tuple(np.zeros(0, dtype=t) for t in (np.int64, np.int64, np.uint64, np.uint64))
@@ -82,7 +87,7 @@ def units(data: np.ndarray) -> tuple[np.ndarray, ...]:
     least = sliding_least(grams >> bits << bits | place, _GRAMS)
     anchor = (least & np.uint64((1 << _PLACE_BITS) - 1)).astype(np.int64)
     string = np.arange(len(anchor))
-    share = (anchor - string) // UNIT_STARTS
+    share = (anchor - string) // width
     start = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (share[1:] != share[:-1])])
     starts = np.diff(start, append=len(anchor))
     sums = np.r_[np.uint64(0), np.cumsum(grams * _power(_ODD, len(grams)))]
@@ -91,11 +96,23 @@ def units(data: np.ndarray) -> tuple[np.ndarray, ...]:
     def hashed(begin: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((sums[end] - sums[begin]) * back[begin] + (end - begin).astype(np.uint64))
 
-    near, far = share[start] * UNIT_STARTS, np.minimum((share[start] + 1) * UNIT_STARTS, _GRAMS) - 1
+    near, far = share[start] * width, np.minimum((share[start] + 1) * width, _GRAMS) - 1
     core = hashed(anchor[start] - near, anchor[start] - far + _GRAMS)
     return start, starts, core, hashed(start, start + starts - 1 + _GRAMS)
 
 
+_UNIT = "row long, start int, starts int, core long, body long"
+
+
+def _unit_columns(row: int, at: int, data: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    start, starts, core, body = units(data, width)
+    return np.full(len(start), row), start + at, starts, core.view(np.int64), body.view(np.int64)
+
+
+def _unit_frame(parts: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+    return pd.DataFrame(dict(zip(("row", "start", "starts", "core", "body"), map(np.concatenate, zip(*parts)))))
+
+
 def all_units(texts: DataFrame) -> DataFrame:
     """Units of every text (row, body), very long ones in overlapping slices."""
 
@@ -105,32 +122,44 @@ def all_units(texts: DataFrame) -> DataFrame:
             for row, text in zip(batch["row"], batch["text"]):
                 data = np.frombuffer((text or "").encode(), dtype=np.uint8)
                 for at in range(0, max(1, len(data) - LEAST_BYTES + 1), _SLICE):
-                    start, starts, core, body = units(data[at:at + _SLICE + LEAST_BYTES - 1])
-                    out.append((np.full(len(start), row), start + at, starts, core.view(np.int64), body.view(np.int64)))
+                    out.append(_unit_columns(row, at, data[at:at + _SLICE + LEAST_BYTES - 1], UNIT_STARTS[0]))
                 if len(out) >= 2000:
-                    yield frame(out)
+                    yield _unit_frame(out)
                     out = []
             if out:
-                yield frame(out)
+                yield _unit_frame(out)
 
-    def frame(out):
-        return pd.DataFrame(dict(zip(("row", "start", "starts", "core", "body"), map(np.concatenate, zip(*out)))))
+    return texts.mapInPandas(rows, _UNIT)
 
-    return texts.mapInPandas(rows, "row long, start int, starts int, core long, body long")
 
-
-def indexed(different: DataFrame, texts: DataFrame) -> DataFrame:
-    """(core, body, low, high): strings low..high-1 of a unit repeat, for units that differ but share a core."""
+def cut_out(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """The bytes of one copy of each wanted unit."""
 
     def cut(batches):
         for batch in batches:
-            for text, wanted in zip(batch["text"], batch["wanted"]):
+            for row, text, wanted in zip(batch["row"], batch["text"], batch["wanted"]):
                 data = text.encode()
-                yield pd.DataFrame([(w["core"], w["body"], w["starts"], data[w["start"]:w["start"] + w["starts"] - 1 + LEAST_BYTES]) for w in wanted],
-                                   columns=["core", "body", "starts", "data"])
+                yield pd.DataFrame([(row, w["start"], w["starts"], w["core"], w["body"], data[w["start"]:w["start"] + w["starts"] - 1 + LEAST_BYTES])
+                                    for w in wanted], columns=["row", "start", "starts", "core", "body", "data"])
+
+    wanted = wanted.groupBy("at.row").agg(F.collect_list(F.struct("core", "body", "at.start", "starts")).alias("wanted"))
+    return texts.join(wanted, "row").select("row", "text", "wanted").mapInPandas(cut, f"{_UNIT}, data binary")
+
 
-    wanted = different.groupBy("at.row").agg(F.collect_list(F.struct("core", "body", "at.start", "starts")).alias("wanted"))
-    pieces = texts.join(wanted, "row").select("text", "wanted").mapInPandas(cut, "core long, body long, starts int, data binary")
+def smaller_units(pieces: DataFrame, width: int) -> DataFrame:
+    """The strings of units that were cut out, as units of at most ``width`` strings."""
+
+    def rows(batches):
+        for batch in batches:
+            if len(batch):
+                yield _unit_frame([_unit_columns(row, at, np.frombuffer(data, dtype=np.uint8), width)
+                                   for row, at, data in zip(batch["row"], batch["start"], batch["data"])])
+
+    return pieces.mapInPandas(rows, _UNIT)
+
+
+def indexed(different: DataFrame, texts: DataFrame) -> DataFrame:
+    """(core, body, low, high): strings low..high-1 of a unit repeat, for units that differ but share a core."""
 
     def search(rows: pd.DataFrame):
         symbols = np.concatenate([np.r_[np.frombuffer(d, dtype=np.uint8).astype(np.int16) + 1, np.int16(0)] for d in rows["data"]])
@@ -162,21 +191,37 @@ def indexed(different: DataFrame, texts: DataFrame) -> DataFrame:
                     begin = e
             rest, size = [rows.iloc[open_from:]], 0
 
+    pieces = cut_out(different, texts).select("core", "body", "starts", "data")
     return pieces.repartition("core").sortWithinPartitions("core").mapInPandas(index, "core long, body long, low int, high int")
 
 
+def repeated_spans(texts: DataFrame, stages: tables.Stages) -> DataFrame:
+    """(row, begin, end) of neighbouring strings that repeat, for texts (row, text)."""
+    found, spans = all_units(texts), []
+    for smaller in (*UNIT_STARTS[1:], None):
+        found = stages.keep(found, "units")
+        bodies = found.groupBy("core", "body").agg(F.count("*").alias("n"), F.min("starts").alias("starts"), F.min(F.struct("row", "start")).alias("at"))
+        cores = found.groupBy("core").agg(F.count("*").alias("of_core"), (F.min("body") < F.max("body")).alias("differ")).where("of_core > 1")
+        bodies = stages.keep(bodies.join(cores.drop("of_core"), "core"), "bodies")
+        different = bodies.where("differ")
+        size = F.sum(F.col("starts") + (LEAST_BYTES - 1))
+        overfull = stages.keep(different.groupBy("core").agg(size.alias("size")).where(F.col("size") > INDEX_BYTES).select("core"), "overfull")
+        parts = indexed(different.join(F.broadcast(overfull), "core", "left_anti"), texts)
+        whole = bodies.where("n > 1").select("core", "body", F.lit(0).alias("low"), F.col("starts").alias("high"))
+        repeated = stages.keep(whole.union(parts.join(bodies.where("n > 1"), ["core", "body"], "left_anti")), "repeated")
+        spans.append(found.join(repeated, ["core", "body"]).select(
+            "row", (F.col("start") + F.col("low")).alias("begin"), (F.col("start") + F.col("high") - 1 + LEAST_BYTES).alias("end")))
+        if smaller is None or overfull.isEmpty():
+            break
+        # One copy of each unit is enough: those with more copies repeat as a whole.
+        found = smaller_units(cut_out(different.join(F.broadcast(overfull), "core", "left_semi"), texts), smaller)
+    return functools.reduce(DataFrame.union, spans)
+
+
 def without_repeats(docs: DataFrame, stages: tables.Stages) -> DataFrame:
     """(doc_id, text, spans) for docs (doc_id, text): byte ranges to remove, merged and in order."""
     texts = docs.withColumn("row", F.xxhash64("doc_id", "text"))
-    found = stages.keep(all_units(texts.select("row", "text")), "units")
-    bodies = found.groupBy("core", "body").agg(F.count("*").alias("n"), F.min("starts").alias("starts"), F.min(F.struct("row", "start")).alias("at"))
-    cores = found.groupBy("core").agg(F.count("*").alias("of_core"), (F.min("body") < F.max("body")).alias("differ")).where("of_core > 1")
-    bodies = stages.keep(bodies.join(cores.drop("of_core"), "core"), "bodies")
-    parts = indexed(bodies.where("differ"), texts.select("row", "text"))
-    whole = bodies.where("n > 1").select("core", "body", F.lit(0).alias("low"), F.col("starts").alias("high"))
-    repeated = stages.keep(whole.union(parts.join(bodies.where("n > 1"), ["core", "body"], "left_anti")), "repeated")
-    spans = found.join(repeated, ["core", "body"]).groupBy("row").agg(F.collect_set(F.struct(
-        (F.col("start") + F.col("low")).alias("begin"), (F.col("start") + F.col("high") - 1 + LEAST_BYTES).alias("end"))).alias("spans"))
+    spans = repeated_spans(texts.select("row", "text"), stages).groupBy("row").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
     return texts.join(spans, "row", "left").drop("row")
 
 
