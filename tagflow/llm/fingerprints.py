@@ -13,7 +13,9 @@ which is like itself and like no other.
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import itertools
 
 import numpy as np
 import pandas as pd
@@ -25,9 +27,16 @@ from tagflow.llm.shingles import mix, shingle_hashes
 
 BIN_BITS = 9
 STORED_BITS = 4
+#: Donors that are drawn for a bin at a time.
 PROBES = 64
 _BINS = 1 << BIN_BITS
-_PROBE = (mix(np.arange(1, PROBES * _BINS + 1, dtype=np.uint64)) >> np.uint64(64 - BIN_BITS)).astype(np.int64).reshape(PROBES, _BINS)
+
+
+@functools.cache
+def _donors(turn: int) -> np.ndarray:
+    """The next PROBES donors of each bin, one row per draw."""
+    draws = np.arange(1, PROBES * _BINS + 1, dtype=np.uint64) + np.uint64(turn * PROBES * _BINS)
+    return (mix(draws) >> np.uint64(64 - BIN_BITS)).astype(np.int64).reshape(PROBES, _BINS)
 
 
 def fingerprint(text: str | None) -> bytes:
@@ -40,14 +49,18 @@ def fingerprint(text: str | None) -> bytes:
     value, full = np.zeros(_BINS, dtype=np.uint8), np.zeros(_BINS, dtype=bool)
     value[bins[first]] = (hashes[first] & np.uint64((1 << STORED_BITS) - 1)).astype(np.uint8)
     full[bins[first]] = True
+    if len(first) == 1:
+        value[:] = value[bins[0]]
+        full[:] = True
     empty = np.flatnonzero(~full)
-    for probe in _PROBE:
+    for turn in itertools.count():
         if not len(empty):
             break
-        donor = probe[empty]
+        donors = _donors(turn)[:, empty]
+        hits = full[donors]
+        donor = donors[hits.argmax(axis=0), np.arange(len(empty))]
         value[empty] = value[donor]
         empty = empty[~full[donor]]
-    value[empty] = value[bins[0]]
     return (value[::2] << 4 | value[1::2]).tobytes()
 
 
