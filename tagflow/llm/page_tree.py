@@ -10,6 +10,7 @@ _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[
 _ATTRIBUTE = re.compile(r"""(class|id|role|itemprop|aria-label|data-main)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _WORD = re.compile(r"[a-z]+|[01]")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Skipped up to their closing tag. Of these only svg can close itself; HTML ignores the slash in the others.
 RAW = frozenset("script style template noscript svg iframe".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img input ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 #: An opening tag ends an open element of these kinds.
@@ -70,10 +71,11 @@ def read_page(source: str | None) -> Page:
         page.parents.append(stack[-1])
         page.tokens.append(words)
         page.marks.append(mark)
-        if tag in RAW:
+        closed = token[3].endswith("/")
+        if tag in RAW and not (closed and tag == "svg"):
             end = re.compile(rf"</{tag}\s*>", re.I).search(source, at)
             at = end.end() if end else len(source)
-        elif tag not in VOID and not token[3].endswith("/"):
+        elif tag not in VOID and not closed:
             stack.append(len(page.tags) - 1)
 
 
