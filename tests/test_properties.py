@@ -272,6 +272,18 @@ def test_lstm_learns_separable_sequences(spark):
     assert (out.behavior == out.predicted).mean() >= 0.9
 
 
+def test_lstm_trains_on_as_many_shards_as_the_rows_need(spark):
+    from tagflow.operators.sequence_model import dealt, train
+
+    rng = np.random.default_rng(5)
+    rows = [((rng.normal(scale=0.3, size=(2, 2)) + [1.5 * (i % 2), 0]).ravel().tolist(), i % 2) for i in range(1200)]
+    df = spark.createDataFrame(rows, "x array<double>, y int").repartition(2).cache()
+    sizes = [r["count"] for r in dealt(df, 100).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 12 and max(sizes) <= 102
+    model = train(df, df, ["a", "b"], 2, 2, hidden=16, epochs=8, lr=0.02, shard_rows=100)
+    assert len(model.history) == 8 and model.history[-1][3] >= 0.9
+
+
 # --- sample-level jobs without reference SQL ------------------------------------
 
 def _resample_brute(samples: pd.DataFrame, width_ms: int = 40) -> pd.DataFrame:
