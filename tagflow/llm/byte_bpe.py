@@ -214,7 +214,7 @@ def encode_texts(docs: DataFrame, text: str = "text", tokenizer_dir: str | None
                 some = batch.iloc[at:at + ROWS_AT_ONCE]
                 yield some.assign(**{column: [coder.encode(t).view("<i4") for t in some[text]]})
 
-    return docs.mapInPandas(encode, schema)
+    return tables.map_frames(docs, encode, schema)
 
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -229,7 +229,7 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
                 ids = coder.encode(text)
                 rows.append((doc_id, len(ids), hashlib.sha256(ids.tobytes()).hexdigest(),
                              hashlib.sha256(coder.decode(ids)).hexdigest()))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+            yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"], dtype=object)
 
-    return tables.documents(spark, data_dir).select("doc_id", "text").mapInPandas(
-        digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return tables.map_frames(
+        tables.documents(spark, data_dir).select("doc_id", "text"), digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

@@ -109,7 +109,7 @@ def fingerprint_report(spark: SparkSession, data_dir: str) -> DataFrame:
             out = []
             for part, extra, doc_id, text in batch.itertuples(index=False, name=None):
                 text = text or ""
-                now = (part, extra, None if pd.isna(doc_id) else int(doc_id), text, fingerprint(text))
+                now = (part, extra, doc_id, text, fingerprint(text))
                 if last and last[0] == part and not last[1]:
                     _, _, own_id, own, mark = last
                     third = len(own) // 3
@@ -118,9 +118,9 @@ def fingerprint_report(spark: SparkSession, data_dir: str) -> DataFrame:
                     out.append((own_id, len(own), hashlib.sha256(edited.encode()).hexdigest(), mark.hex(), other.hex(),
                                 likeness(mark, other), likeness(mark, now[4])))
                 last = now
-            yield pd.DataFrame(out, columns=columns).astype({"doc_id": "Int64"})
+            yield pd.DataFrame(out, columns=columns, dtype=object)
 
     schema = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
               "near_edited double, near_next double")
     columns = [c.split()[0] for c in schema.split(", ")]
-    return beside_next(tables.documents(spark, data_dir).select("doc_id", "text")).mapInPandas(compare, schema)
+    return tables.map_frames(beside_next(tables.documents(spark, data_dir).select("doc_id", "text")), compare, schema)

@@ -192,4 +192,4 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
                 texts = main_texts(some["html"].tolist(), trees.value)
                 yield pd.DataFrame({"page_id": some["page_id"].to_numpy(), "url": some["url"].to_numpy(), "text": texts, "n_chars": [len(t) for t in texts]})
 
-    return tables.pages(spark, data_dir).select("page_id", "url", "html").mapInPandas(extract, "page_id long, url string, text string, n_chars long")
+    return tables.map_frames(tables.pages(spark, data_dir).select("page_id", "url", "html"), extract, "page_id long, url string, text string, n_chars long")

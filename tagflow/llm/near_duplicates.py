@@ -74,10 +74,10 @@ def describe(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Dat
                 s = shingle_set(words)
                 node = int(mix(np.add.reduce(mix(s), keepdims=True) + np.uint64(len(s)))[0].astype(np.int64)) if len(s) else None
                 out.append((key, version, len(s), node, signature(s).tobytes() if len(s) else None))
-            yield pd.DataFrame(out, columns=["doc_id", "version", "n_shingles", "node", "signature"]).astype({"doc_id": "Int64", "node": "Int64"})
+            yield pd.DataFrame(out, columns=["doc_id", "version", "n_shingles", "node", "signature"], dtype=object)
 
-    return identified(docs, doc_id, text).mapInPandas(
-        rows, "doc_id long, version long, n_shingles long, node long, signature binary")
+    return tables.map_frames(
+        identified(docs, doc_id, text), rows, "doc_id long, version long, n_shingles long, node long, signature binary")
 
 
 def index_entries(sets: DataFrame) -> DataFrame:

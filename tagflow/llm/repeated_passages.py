@@ -240,8 +240,8 @@ def passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
                 gone = np.cumsum(change[:-1]) > 0
                 runs = np.count_nonzero(np.diff(np.r_[False, gone].astype(np.int8)) == 1)
                 out.append((doc_id, len(data), int(gone.sum()), runs, hashlib.sha256(data[~gone].tobytes()).hexdigest()))
-            yield pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]).astype({"doc_id": "Int64"})
+            yield pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"], dtype=object)
 
     docs = tables.documents(spark, data_dir).select("doc_id", "text")
-    return without_repeats(docs, tables.Stages(spark, "passages")).select("doc_id", "text", "spans").mapInPandas(
-        digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    return tables.map_frames(
+        without_repeats(docs, tables.Stages(spark, "passages")).select("doc_id", "text", "spans"), digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")

@@ -37,6 +37,8 @@ LEAST_REVISIT_BYTES = 1000
 ARCHIVE_BYTES = 256 << 20
 FAN_IN = 256
 CRAWL_START = datetime.datetime(2020, 1, 1)
+#: Page ids stand for seconds of the crawl; dates start over after this many, the index goes by the id.
+DATED_SECONDS = 1 << 31
 _SAFE = "/:?#[]@!$&'()*+,;=%-._~"
 _READ = 1 << 20
 
@@ -59,7 +61,7 @@ def url_key(url: str) -> str:
 
 def record(page_id: int | None, url: str, seconds: int, payload: bytes, digest: str, refers_to: int | None) -> bytes:
     """One compressed WARC record; a revisit when it refers to another page."""
-    when = (CRAWL_START + datetime.timedelta(seconds=seconds)).strftime("%Y-%m-%dT%H:%M:%SZ")
+    when = (CRAWL_START + datetime.timedelta(seconds=seconds % DATED_SECONDS)).strftime("%Y-%m-%dT%H:%M:%SZ")
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n" + (payload if refers_to is None else b"")
     lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
              f"WARC-Record-ID: <urn:x-page:{'' if page_id is None else page_id}>", f"WARC-Date: {when}",
@@ -177,7 +179,6 @@ def write_archives(pages: DataFrame, stages: tables.Stages) -> DataFrame:
 
         for batch in batches:
             for page_id, url, html, digest, refers_to in batch.itertuples(index=False, name=None):
-                page_id, refers_to = (None if pd.isna(v) else int(v) for v in (page_id, refers_to))
                 if out is None:
                     path, entries = f"{folder}/{uuid.uuid4().hex}.warc.gz", []
                     out = store.open_output_stream(storage(path)[1], compression=None)
@@ -192,7 +193,7 @@ def write_archives(pages: DataFrame, stages: tables.Stages) -> DataFrame:
             yield finish()
 
     rows = sized.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "html", "digest", "refers_to")
-    return stages.keep(rows.mapInPandas(write, "archive string, run string, keys array<string>"), "archives")
+    return stages.keep(tables.map_frames(rows, write, "archive string, run string, keys array<string>"), "archives")
 
 
 def merged_index(archives: DataFrame, stages: tables.Stages) -> DataFrame:
@@ -247,12 +248,12 @@ def read_archives(archives: DataFrame) -> DataFrame:
                     full = head["WARC-Type"] == "response"
                     digest = hashlib.sha1(payload).hexdigest() if full else base64.b32decode(head["WARC-Payload-Digest"][5:]).hex()
                     rows.append((path, offset, number(head["WARC-Record-ID"]), len(payload) if full else None, digest, head["WARC-Type"], number(head.get("WARC-Refers-To"))))
-                yield pd.DataFrame(rows, columns=columns).astype({"page_id": "Int64", "payload_bytes": "Int64", "refers_to": "Int64"})
+                yield pd.DataFrame(rows, columns=columns, dtype=object)
 
     schema = "archive string, offset long, page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
     columns = [c.split()[0] for c in schema.split(", ")]
     parts = max(1, archives.count())
-    records = archives.select("archive").repartition(parts).mapInPandas(read, schema)
+    records = tables.map_frames(archives.select("archive").repartition(parts), read, schema)
     stored = records.where("record_type = 'response'").groupBy(F.col("payload_digest").alias("d")).agg(F.max("payload_bytes").alias("stored"))
     return (records.join(stored, (F.col("payload_digest") == F.col("d")) & (F.col("record_type") == "revisit"), "left")
             .withColumn("payload_bytes", F.coalesce("payload_bytes", "stored")).drop("d", "stored"))
