@@ -192,7 +192,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.min("doc_id").alias("first"), F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version")).alias("sample"),
         F.min("signature").alias("signature")), "sets")
     entry = Window.partitionBy("entry")
-    pivot = F.min(F.struct(F.xxhash64("node", "entry").alias("h"), "node")).over(entry)["node"]
+    # One order for all entries: members of a large group then meet the same few pivots everywhere.
+    pivot = F.min(F.struct(F.xxhash64("node").alias("h"), "node")).over(entry)["node"]
     met = index_entries(sets).withColumn("n", F.count("*").over(entry)).withColumn("pivot", pivot).where("n > 1").drop("n")
     met = stages.keep(met, "entries")
 
