@@ -206,5 +206,11 @@ def spectral_features(sig: DataFrame, size: int, rate_hz: float, axes: Sequence[
     return sig.withColumns(cols)
 
 
+def all_features(members: DataFrame, size: int, rate_hz: float, extra: Sequence[Column] = ()) -> DataFrame:
+    """The 64 features and the ``extra`` aggregates of every full window, keyed by recording and window."""
+    sig = window_signals(members, extra=extra).filter(F.col("_n") == F.lit(size))
+    return drop_internal(spectral_features(spectra(cross_features(time_features(sig))), size, rate_hz))
+
+
 def drop_internal(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.startswith("_")])

@@ -20,12 +20,14 @@ output to rounding, and no task ever holds a whole recording.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -162,26 +164,46 @@ class ZeroPhase:
         return y[lo:lo + x.shape[0]]
 
 
+@dataclass(frozen=True)
+class Design:
+    """A filter in hertz, to be fitted to the sampling rate of each series.
+
+    A cut-off at or above half a rate is set just below it, as the series
+    holds nothing beyond.
+    """
+
+    order: int
+    cutoff: tuple[float, ...]
+    btype: str
+    highest: float = 0.98
+
+    @functools.lru_cache(maxsize=64)
+    def at(self, rate_hz: float) -> ZeroPhase:
+        share = [min(c / (rate_hz / 2.0), self.highest) for c in self.cutoff]
+        return ZeroPhase(*butterworth(self.order, share if len(share) > 1 else share[0], self.btype))
+
+
 def filter_series(
     samples: DataFrame,
-    b: np.ndarray,
-    a: np.ndarray,
+    design: Design,
+    rate: str = "rate",
     columns: Sequence[str] = ("acc_x", "acc_y", "acc_z"),
     key: str = "recording_id",
     idx: str = "idx",
     n_col: str = "n_rec",
+    margin: str = "margin",
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
 ) -> DataFrame:
     """Zero-phase filter ``columns`` of every series; returns ``key, idx`` and the filtered columns.
 
-    NULL values are bridged by linear interpolation for filtering and stay
-    NULL in the output.
+    ``rate`` names the series' sampling rate and ``margin`` the length of its
+    filter's response (``response_rows``), so one pass serves all rates. NULL
+    values are bridged by linear interpolation for filtering and stay NULL in
+    the output.
     """
-    zp = ZeroPhase(b, a)
-    margin = zp.length
     cols = list(columns)
-    base = samples.select(key, idx, n_col, *cols)
-    chunked, _ = halo_chunks(base, [key], idx, margin, margin, max(chunk_rows, margin))
+    base = samples.select(key, idx, n_col, rate, margin, *cols)
+    chunked, _ = halo_chunks(base, [key], idx, F.col(margin), F.col(margin), chunk_rows)
     schema = T.StructType(
         [T.StructField(key, samples.schema[key].dataType), T.StructField(idx, T.LongType())]
         + [T.StructField(c, T.DoubleType()) for c in cols]
@@ -189,6 +211,7 @@ def filter_series(
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(idx)
+        zp = design.at(float(pdf[rate].iloc[0]))
         n_total = int(pdf[n_col].iloc[0])
         core = pdf["_core"].to_numpy()
         positions = pdf[idx].to_numpy()
@@ -208,3 +231,12 @@ def filter_series(
     out = chunked.groupBy(key, "_chunk").applyInPandas(run, schema)
     # NaN marks "no value" inside the kernel; the table uses NULL.
     return out.withColumns({c: F.nanvl(F.col(c), F.lit(None).cast("double")) for c in cols})
+
+
+def response_rows(design: Design, rate: Column) -> Column:
+    """Rows that the filter for a sampling rate remembers."""
+    @F.pandas_udf("long")
+    def length(rates: pd.Series) -> pd.Series:
+        return rates.map(lambda r: design.at(float(r)).length)
+
+    return length(rate)

@@ -26,6 +26,8 @@ DEFAULT_CHUNK_ROWS = 1 << 16
 # One hour of samples per numbering bucket: at most a few hundred thousand rows.
 DEFAULT_TIME_BUCKET_SECONDS = 3600
 TIME_BUCKET_COLUMN = "ts_bucket"
+# Buckets of one hour: ranges of rows at its first instant, then the rest.
+_PILES = 1 << 24
 
 
 def number_rows(
@@ -70,8 +72,22 @@ def number_rows(
     return res.withColumnRenamed("_nb", keep_bucket) if keep_bucket else res.drop("_nb")
 
 
-def time_bucket(ts: str | Column, seconds: int = DEFAULT_TIME_BUCKET_SECONDS) -> Column:
-    return F.floor(micros(ts) / F.lit(seconds * 1_000_000)).cast("long")
+def time_bucket(ts: str | Column, tiebreak: str | Column, seconds: int = DEFAULT_TIME_BUCKET_SECONDS) -> Column:
+    """Numbering bucket of a row: its hour, and for rows at the very start of the hour a range of the tie-breaker.
+
+    A logger whose clock was never set writes one and the same full hour with
+    every sample; the second level spreads such a pile over many buckets.
+    Buckets grow with (ts, tiebreak); ``bucket_start`` gives the hour back.
+    """
+    width = F.lit(seconds * 1_000_000)
+    hour = F.floor(micros(ts) / width)
+    pile = F.greatest(F.lit(0), F.least(F.floor(col(tiebreak) / F.lit(DEFAULT_CHUNK_ROWS)), F.lit(_PILES - 2)))
+    return (hour * F.lit(_PILES) + F.when(micros(ts) == hour * width, pile).otherwise(F.lit(_PILES - 1))).cast("long")
+
+
+def bucket_start(bucket: str | Column, seconds: int = DEFAULT_TIME_BUCKET_SECONDS) -> Column:
+    """Start of the hour that a ``time_bucket`` belongs to."""
+    return F.timestamp_micros(F.floor(col(bucket) / F.lit(_PILES)) * F.lit(seconds * 1_000_000))
 
 
 def index_series(
@@ -88,16 +104,24 @@ def index_series(
     Keeps the time bucket as ``ts_bucket``; the rows leave partitioned by
     (key, ``ts_bucket``), which per-sample steps such as labelling reuse.
     """
-    return number_rows(df, [key], time_bucket(ts, bucket_seconds), [ts, tiebreak], out=out, total=total,
+    return number_rows(df, [key], time_bucket(ts, tiebreak, bucket_seconds), [ts, tiebreak], out=out, total=total,
                        keep_bucket=TIME_BUCKET_COLUMN)
 
 
+def _rows(value: int | Column) -> Column:
+    return value if isinstance(value, Column) else F.lit(value)
+
+
+def _chunk_size(before: int | Column, after: int | Column, chunk_rows: int) -> Column:
+    return F.greatest(F.lit(max(chunk_rows, 1)), _rows(before), _rows(after))
+
+
 def halo_chunks(
     df: DataFrame,
     keys: Sequence[str],
     idx: str,
-    before: int,
-    after: int,
+    before: int | Column,
+    after: int | Column,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
 ) -> tuple[DataFrame, WindowSpec]:
     """Split each series into chunks of consecutive ``idx`` plus margin copies.
@@ -106,15 +130,16 @@ def halo_chunks(
     ``before`` rows of its chunk's end is also copied into the next chunk, and
     one within ``after`` rows of its start into the previous chunk, so every
     frame reaching at most ``before`` rows back and ``after`` ahead sees the
-    same rows as on the whole series. Returns the rows and the window spec.
+    same rows as on the whole series. The margins may be columns that are
+    constant within a series. Returns the rows and the window spec.
     """
-    c_rows = max(chunk_rows, before, after, 1)
-    chunk = F.floor(F.col(idx) / F.lit(c_rows)).cast("long")
-    pos = F.col(idx) - chunk * F.lit(c_rows)
+    c_rows = _chunk_size(before, after, chunk_rows)
+    chunk = F.floor(F.col(idx) / c_rows).cast("long")
+    pos = F.col(idx) - chunk * c_rows
     entries = F.array(
         F.struct(chunk.alias("c"), F.lit(True).alias("core")),
-        F.when(pos >= F.lit(c_rows - before), F.struct((chunk + 1).alias("c"), F.lit(False).alias("core"))),
-        F.when((pos < F.lit(after)) & (chunk > 0), F.struct((chunk - 1).alias("c"), F.lit(False).alias("core"))),
+        F.when(pos >= c_rows - _rows(before), F.struct((chunk + 1).alias("c"), F.lit(False).alias("core"))),
+        F.when((pos < _rows(after)) & (chunk > 0), F.struct((chunk - 1).alias("c"), F.lit(False).alias("core"))),
     )
     exploded = (
         df.withColumn("_halo", F.explode(F.filter(entries, lambda e: e.isNotNull())))
@@ -186,37 +211,34 @@ def moving_mean(
     return over_series(df, build, keys, idx, b, a, chunk_rows)
 
 
+# Range frames have literal bounds, so positions are divided by the width: half a width is the same for all series.
+_WIDTH_SCALE = 1 << 32
+# Tells a row at half a width from the next one for widths up to 16,384 rows; logger times resolve 2,000 a second.
+_WIDTH_SLACK = 1 << 16
+
+
 def moving_mean_by_width(
     df: DataFrame,
     columns: Sequence[str],
-    widths: Sequence[int],
     width_col: str,
     out: Sequence[str],
     keys: Sequence[str] = ("recording_id",),
     idx: str = "idx",
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
 ) -> DataFrame:
-    """Centred moving mean whose width is a per-row column taking few values.
+    """Centred moving mean whose width is a column that is constant within a series.
 
-    Frame bounds are literals in Spark, so each distinct width gets its own
-    frame and a row picks the one matching its width.
+    One window serves all widths, however many there are. NULL values are
+    ignored; a frame without any value gives NULL.
     """
-    widths = sorted({max(1, int(w)) for w in widths}) or [1]
-    max_b = max(centred_bounds(w)[0] for w in widths)
-    max_a = max(centred_bounds(w)[1] for w in widths)
-
-    def build(spec: WindowSpec) -> dict[str, Column]:
-        res = {}
-        for c, o in zip(columns, out):
-            expr = None
-            for w in widths:
-                b, a = centred_bounds(w)
-                val = F.avg(c).over(spec.rowsBetween(-b, a))
-                expr = F.when(F.col(width_col) == w, val) if expr is None else expr.when(F.col(width_col) == w, val)
-            res[o] = expr
-        return res
-
-    return over_series(df, build, keys, idx, max_b, max_a, chunk_rows)
+    before, after = F.floor(F.col(width_col) / 2), F.floor((F.col(width_col) - 1) / 2)
+    h, _ = halo_chunks(df, list(keys), idx, before, after, chunk_rows)
+    pos = F.col(idx) - F.col("_chunk") * _chunk_size(before, after, chunk_rows)
+    h = h.withColumn("_at", F.floor(pos * F.lit(_WIDTH_SCALE) / F.col(width_col)))
+    half = _WIDTH_SCALE // 2
+    frame = Window.partitionBy(*keys, "_chunk").orderBy("_at").rangeBetween(-half - _WIDTH_SLACK, half - _WIDTH_SLACK)
+    means = {o: F.avg(c).over(frame) for c, o in zip(columns, out)}
+    return h.withColumns(means).filter(F.col("_core")).drop("_chunk", "_core", "_at")
 
 
 def with_previous(

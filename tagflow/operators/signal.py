@@ -9,20 +9,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagflow.functions.expressions import AXES, micros
-from tagflow.operators.linking import link_next
 from tagflow.operators.series import join_per_series, over_series
 
 
-def zscore(samples: DataFrame, columns: Sequence[str], out: Sequence[str], key: str = "recording_id") -> DataFrame:
+def zscore(samples: DataFrame, columns: Sequence[str], out: Sequence[str], key: str = "recording_id", idx: str = "idx") -> DataFrame:
     """(v − mean) / sample deviation per series; unchanged unless the deviation is above 0."""
     stats = samples.groupBy(key).agg(
+        F.max(idx).alias("_last_idx"),
         *[F.avg(c).alias(f"_mu_{c}") for c in columns], *[F.stddev_samp(c).alias(f"_sd_{c}") for c in columns]
     )
-    j = samples.join(stats, key, "left")
+    j = join_per_series(samples, stats, "_last_idx", [key], idx)
     res = {
         o: F.when(F.col(f"_sd_{c}") > 0, (F.col(c) - F.col(f"_mu_{c}")) / F.col(f"_sd_{c}")).otherwise(F.col(c))
         for c, o in zip(columns, out)
@@ -36,11 +38,12 @@ def detrend(samples: DataFrame, columns: Sequence[str], key: str = "recording_id
     A series with a single usable value has no line; that value becomes 0.
     """
     stats = samples.groupBy(key).agg(
+        F.max(idx).alias("_last_idx"),
         *[F.regr_slope(c, idx).alias(f"_b_{c}") for c in columns],
         *[F.regr_intercept(c, idx).alias(f"_a_{c}") for c in columns],
         *[F.avg(c).alias(f"_mu_{c}") for c in columns],
     )
-    j = samples.join(stats, key, "left")
+    j = join_per_series(samples, stats, "_last_idx", [key], idx)
     res = {
         c: F.when(F.col(f"_b_{c}").isNull(), F.col(c) - F.col(f"_mu_{c}")).otherwise(
             F.col(c) - (F.col(f"_a_{c}") + F.col(f"_b_{c}") * F.col(idx))
@@ -50,48 +53,42 @@ def detrend(samples: DataFrame, columns: Sequence[str], key: str = "recording_id
     return j.withColumns(res).drop(*[f"_{p}_{c}" for c in columns for p in ("a", "b", "mu")])
 
 
-def orientation_matrices(samples: DataFrame, key: str = "recording_id", tolerance: float = 1e-3) -> DataFrame:
-    """Per series, the rotation taking the mean acceleration direction to +z.
+def orientation_matrices(samples: DataFrame, towards: Sequence[str] = ("z",), key: str = "recording_id", idx: str = "idx",
+                         tolerance: float = 1e-3) -> DataFrame:
+    """Per series and ``gravity_axis``, the smallest rotation taking the mean acceleration direction to that axis.
 
-    Rodrigues' formula about ``g × z`` by the angle between ``g`` and ``z``;
-    the identity when ``|g × z| <= tolerance`` (already along ±z).
+    ``turned`` is false, and the matrix empty, where the mean direction g is
+    missing or already lies along the axis t: ``|g × t| <= tolerance``.
     """
     complete = F.col("acc_x").isNotNull() & F.col("acc_y").isNotNull() & F.col("acc_z").isNotNull()
-    m = samples.groupBy(key).agg(*[F.avg(F.when(complete, F.col(f"acc_{a}"))).alias(f"_m{a}") for a in AXES])
+    m = samples.groupBy(key).agg(F.max(idx).alias("_last_idx"), *[F.avg(F.when(complete, F.col(f"acc_{a}"))).alias(f"_m{a}") for a in AXES])
     norm = F.sqrt(F.col("_mx") ** 2 + F.col("_my") ** 2 + F.col("_mz") ** 2)
-    g = {a: F.col(f"_m{a}") / norm for a in AXES}
-    sin_t = F.sqrt(g["x"] ** 2 + g["y"] ** 2)
-    cos_t = g["z"]
-    kx, ky = g["y"] / sin_t, -g["x"] / sin_t
-    one_m = F.lit(1.0) - cos_t
-    # R = I + sinθ·K + (1 − cosθ)·K², K the cross-product matrix of k = (kx, ky, 0).
-    r = {
-        "r00": F.lit(1.0) - one_m * ky * ky,
-        "r01": one_m * kx * ky,
-        "r02": sin_t * ky,
-        "r10": one_m * kx * ky,
-        "r11": F.lit(1.0) - one_m * kx * kx,
-        "r12": -sin_t * kx,
-        "r20": -sin_t * ky,
-        "r21": sin_t * kx,
-        "r22": F.lit(1.0) - one_m * (kx * kx + ky * ky),
-    }
-    identity = {"r00": 1.0, "r11": 1.0, "r22": 1.0}
-    keep = sin_t.isNull() | (sin_t <= tolerance)
-    cols = [F.when(keep, F.lit(identity.get(n, 0.0))).otherwise(e).alias(n) for n, e in r.items()]
-    return m.select(key, *cols)
-
-
-def standardize_orientation(samples: DataFrame, key: str = "recording_id") -> DataFrame:
-    """Rotate each series so its mean acceleration points along +z; a NULL axis gives NULLs."""
-    j = samples.join(orientation_matrices(samples, key), key, "left")
+    g = [F.try_divide(F.col(f"_m{a}"), norm) for a in AXES]
+    rotations = []
+    for target in towards:
+        t = [1.0 if a == target else 0.0 for a in AXES]
+        v = [g[(i + 1) % 3] * t[(i + 2) % 3] - g[(i + 2) % 3] * t[(i + 1) % 3] for i in range(3)]
+        sin2, cos = v[0] ** 2 + v[1] ** 2 + v[2] ** 2, g[AXES.index(target)]
+        # Rodrigues: R = cos·I + [v]× + v·vᵀ(1 − cos) / |v|² with v = g × t.
+        share = F.try_divide(1 - cos, sin2)
+        cross = {(0, 1): -v[2], (1, 0): v[2], (0, 2): v[1], (2, 0): -v[1], (1, 2): -v[0], (2, 1): v[0]}
+        r = [(share * v[i] * v[k] + (cos if i == k else cross[i, k])).alias(f"r{i}{k}") for i in range(3) for k in range(3)]
+        turned = F.coalesce(F.sqrt(sin2) > tolerance, F.lit(False)).alias("turned")
+        rotations.append(F.struct(F.lit(target).alias("gravity_axis"), turned, *r))
+    return m.select(key, "_last_idx", F.inline(F.array(*rotations)))
+
+
+def orient(samples: DataFrame, towards: Sequence[str] = ("z",), key: str = "recording_id", idx: str = "idx") -> DataFrame:
+    """Every series rotated so its mean acceleration points along each axis of ``towards`` in turn.
+
+    Adds ``gravity_axis`` and gives one row per sample and axis. A sample with
+    a NULL axis gets NULLs, unless its series needs no rotation.
+    """
+    j = join_per_series(samples, orientation_matrices(samples, towards, key, idx), "_last_idx", [key], idx)
     x, y, z = F.col("acc_x"), F.col("acc_y"), F.col("acc_z")
-    complete = x.isNotNull() & y.isNotNull() & z.isNotNull()
-    res = {}
-    for i, a in enumerate(AXES):
-        val = F.col(f"r{i}0") * x + F.col(f"r{i}1") * y + F.col(f"r{i}2") * z
-        res[f"acc_{a}"] = F.when(complete, val)
-    return j.withColumns(res).drop(*[f"r{i}{k}" for i in range(3) for k in range(3)])
+    res = {f"acc_{a}": F.when(F.col("turned"), F.col(f"r{i}0") * x + F.col(f"r{i}1") * y + F.col(f"r{i}2") * z).otherwise(F.col(f"acc_{a}"))
+           for i, a in enumerate(AXES)}
+    return j.withColumns(res).drop("turned", *[f"r{i}{k}" for i in range(3) for k in range(3)])
 
 
 def remove_outliers(samples: DataFrame, columns: Sequence[str], n_std: float = 3.0, key: str = "recording_id",
@@ -162,50 +159,80 @@ def static_width(rate: Column, fallback: int = 50) -> Column:
     return F.greatest(F.lit(1), F.coalesce(F.bround(rate, 0).cast("long"), F.lit(fallback))).cast("long")
 
 
+# Bins of the resampling grid that are filled at once.
+GRID_BINS = 1 << 16
+
+
+def _each_between(low: Column, high: Column, name: str, df: DataFrame, step: int = 1 << 12) -> DataFrame:
+    """One copy of each row per whole number from ``low`` to ``high``, in two steps so that no row holds a long array."""
+    some = df.where(low <= high).withColumn("_from", F.explode(F.sequence(low, high, F.lit(step).cast("long"))))
+    return some.withColumn(name, F.explode(F.sequence(F.col("_from"), F.least(high, F.col("_from") + step - 1)))).drop("_from")
+
+
 def resample_bins(
     samples: DataFrame,
     rate_hz: float = 25.0,
     columns: Sequence[str] = ("acc_x", "acc_y", "acc_z"),
     key: str = "recording_id",
     ts: str = "ts",
+    grid_bins: int = GRID_BINS,
 ) -> DataFrame:
     """Means per left-closed bin of ``round(1000 / rate)`` ms, on a gap-free grid.
 
-    Bins are anchored at midnight UTC of each series' first day and run from
-    the first sample's bin to the last's. A bin without a value takes the
-    linear interpolation (by bin position) between the nearest valued bins
-    before and after; before the first value it stays NULL and after the last
-    it repeats the last value. Columns: key, ``bin_start`` and the means.
+    Bins are counted from midnight UTC of 1970-01-01 and run from the first
+    sample's bin to the last's. A bin without a value takes the linear
+    interpolation (by bin position) between the nearest valued bins before and
+    after; before the first value it stays NULL and after the last it repeats
+    the last value. Columns: key, ``bin_start`` and the means.
+
+    The grid is filled in pieces of ``grid_bins`` bins. A piece knows the
+    nearest values on both sides of it, so pieces within a pause of any length
+    are spread over tasks like all others.
     """
     width_us = int(round(1000.0 / rate_hz)) * 1000
-    day_us = 86_400_000_000
-    t = micros(ts)
-    day0 = samples.groupBy(key).agg(F.min(t).alias("_t0")).select(key, (F.floor(F.col("_t0") / day_us) * day_us).alias("_day0"))
-    s = samples.join(day0, key)
-    binned = s.withColumn("_bin", F.floor((t - F.col("_day0")) / F.lit(width_us)).cast("long"))
-    occupied = binned.groupBy(key, "_bin").agg(F.first("_day0").alias("_day0"), *[F.avg(c).alias(c) for c in columns])
-
-    linked = link_next(occupied.select(key, "_bin", "_day0"), "_bin", [], [key])
-    grid = linked.select(
-        key,
-        "_day0",
-        F.explode(F.sequence(F.col("_bin"), F.coalesce(F.col("next__bin") - 1, F.col("_bin")))).alias("_bin"),
-    )
-    last_bin = occupied.groupBy(key).agg(F.max("_bin").alias("_last"))
-    out = grid
-    for c in columns:
-        valued = occupied.filter(F.col(c).isNotNull()).select(key, "_bin", F.col(c).alias("_v"))
-        seg = link_next(valued, "_bin", ["_v"], [key]).join(last_bin, key)
-        hi = F.coalesce(F.col("next__bin") - 1, F.col("_last"))
-        filled = seg.select(key, "_bin", "_v", "next__bin", "next__v", F.explode(F.sequence(F.col("_bin"), hi)).alias("_b"))
-        frac = (F.col("_b") - F.col("_bin")) / (F.col("next__bin") - F.col("_bin"))
-        val = F.when(F.col("next__bin").isNull() | (F.col("_b") == F.col("_bin")), F.col("_v")).otherwise(
-            F.col("_v") + (F.col("next__v") - F.col("_v")) * frac
-        )
-        filled = filled.select(key, F.col("_b").alias("_bin"), val.alias(c))
-        out = out.join(filled, [key, "_bin"], "left")
-    bin_start = F.timestamp_micros(F.col("_day0") + F.col("_bin") * F.lit(width_us))
-    return out.select(key, bin_start.alias("bin_start"), *columns)
+    binned = samples.withColumn("_bin", F.floor(micros(ts) / F.lit(width_us)).cast("long"))
+    occupied = binned.groupBy(key, "_bin").agg(*[F.avg(c).alias(c) for c in columns]).withColumn("_piece", F.floor(F.col("_bin") / grid_bins))
+
+    valued = {c: F.when(F.col(c).isNotNull(), F.struct(F.col("_bin").alias("at"), F.col(c).alias("v"))) for c in columns}
+    pieces = occupied.groupBy(key, "_piece").agg(
+        F.min("_bin").alias("_low"), F.max("_bin").alias("_high"),
+        *[f(v).alias(f"{n}_{c}") for c, v in valued.items() for n, f in (("first", F.min), ("last", F.max))])
+    upwards, downwards = Window.partitionBy(key).orderBy("_piece"), Window.partitionBy(key).orderBy(F.desc("_piece"))
+    earlier, later = (w.rowsBetween(Window.unboundedPreceding, -1) for w in (upwards, downwards))
+    linked = pieces.select(
+        key, "_piece", F.lead("_piece").over(upwards).alias("_next"),
+        F.when(F.lag("_piece").over(upwards).isNull(), F.col("_low")).otherwise(F.col("_piece") * grid_bins).alias("_start"),
+        F.when(F.lead("_piece").over(upwards).isNull(), F.col("_high")).otherwise((F.col("_piece") + 1) * grid_bins - 1).alias("_end"),
+        *[f"last_{c}" for c in columns],
+        *[F.last(f"last_{c}", True).over(earlier).alias(f"before_{c}") for c in columns],
+        *[F.last(f"first_{c}", True).over(later).alias(f"after_{c}") for c in columns])
+    empty = _each_between(F.col("_piece") + 1, F.col("_next") - 1, "_gap", linked).select(
+        key, F.col("_gap").alias("_piece"), (F.col("_gap") * grid_bins).alias("_start"), ((F.col("_gap") + 1) * grid_bins - 1).alias("_end"),
+        *[F.coalesce(f"last_{c}", f"before_{c}").alias(f"before_{c}") for c in columns], *[f"after_{c}" for c in columns])
+    sides = [F.col(f"{side}_{c}")[f].alias(f"{side}_{f}_{c}") for c in columns for side in ("before", "after") for f in ("at", "v")]
+    grid = linked.select(empty.columns).union(empty).select(key, "_piece", "_start", "_end", *sides)
+
+    def fill(piece: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
+        p = piece.iloc[0]
+        start = int(p["_start"])
+        bins = np.arange(start, int(p["_end"]) + 1)
+        own = own.sort_values("_bin")
+        out = {key: p[key], "_bin": bins}
+        for c in columns:
+            has = own[c].notna().to_numpy()
+            at = np.r_[p[f"before_at_{c}"], own["_bin"].to_numpy()[has], p[f"after_at_{c}"]].astype(float) - start
+            v = np.r_[p[f"before_v_{c}"], own[c].to_numpy()[has], p[f"after_v_{c}"]].astype(float)
+            at, v = at[~np.isnan(at)], v[~np.isnan(at)]
+            out[c] = np.interp(bins - start, at, v, left=np.nan) if len(at) else np.nan
+        return pd.DataFrame(out)
+
+    schema = f"{key} {samples.schema[key].dataType.simpleString()}, _bin long, " + ", ".join(f"{c} double" for c in columns)
+    own = occupied.select(F.col(key).alias("_of"), F.col("_piece").alias("_in"), "_bin", *columns)
+    # A small row can stand for a full piece, so pieces are dealt to a set number of tasks, not by their size.
+    grid = grid.repartition(int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions")), key, "_piece")
+    filled = grid.groupBy(key, "_piece").cogroup(own.groupBy("_of", "_in")).applyInPandas(fill, schema)
+    return filled.select(key, F.timestamp_micros(F.col("_bin") * width_us).alias("bin_start"),
+                         *[F.nanvl(F.col(c), F.lit(None).cast("double")).alias(c) for c in columns])
 
 
 def activity_blocks(samples: DataFrame, block_rows: int, key: str = "recording_id", idx: str = "idx", n_col: str = "n_rec") -> DataFrame:

@@ -1,39 +1,32 @@
 """Zero-phase Butterworth filter jobs over the raw axes of every recording.
 
 Loggers sample at different rates, so each recording is filtered at its own:
-the rate is estimated from its time steps and rounded to whole hertz, and one
-filter is designed per distinct rate. A cut-off at or above half the rate is
-set just below it, as the recording holds nothing beyond.
+the rate is estimated from its time steps, rounded to whole hertz and sent
+along with the samples, whose tasks design the filter for it.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagflow.operators.filters import butterworth, filter_series
+from tagflow.operators.filters import Design, filter_series, response_rows
+from tagflow.operators.series import join_per_series
 from tagflow.operators.signal import sample_rates
 from tagflow.plans.inputs import Inputs
 
 DEFAULT_RATE_HZ = 25
 ORDER = 4
-HIGHEST_CUTOFF = 0.98
 
 
 def filter_at_own_rate(samples: DataFrame, cutoff: float | tuple[float, float], btype: str) -> DataFrame:
     """Filter numbered samples (recording_id, idx, ts, n_rec and axes) with cut-offs in hertz."""
-    rate = F.greatest(F.lit(1), F.coalesce(F.bround("rate_hz", 0).cast("int"), F.lit(DEFAULT_RATE_HZ))).alias("rate")
-    rates = sample_rates(samples).select("recording_id", rate)
-    found = sorted(r["rate"] for r in rates.select("rate").distinct().collect()) or [DEFAULT_RATE_HZ]
-
-    def filtered(hz: int) -> DataFrame:
-        share = [min(c / (hz / 2.0), HIGHEST_CUTOFF) for c in (cutoff if isinstance(cutoff, tuple) else (cutoff,))]
-        b, a = butterworth(ORDER, share if len(share) > 1 else share[0], btype)
-        return filter_series(samples.join(rates.where(F.col("rate") == hz), "recording_id", "left_semi"), b, a)
-
-    return reduce(DataFrame.unionByName, map(filtered, found))
+    design = Design(ORDER, cutoff if isinstance(cutoff, tuple) else (cutoff,), btype)
+    rate = F.greatest(F.lit(1), F.coalesce(F.bround("rate_hz", 0).cast("int"), F.lit(DEFAULT_RATE_HZ)))
+    last = samples.groupBy("recording_id").agg(F.max("idx").alias("_last_idx"))
+    rates = sample_rates(samples).join(last, "recording_id").select("recording_id", "_last_idx", rate.alias("rate"))
+    rates = rates.withColumn("margin", response_rows(design, F.col("rate")))
+    return filter_series(join_per_series(samples, rates, "_last_idx"), design)
 
 
 def lowpass_filter(spark: SparkSession, data_dir: str, cutoff: float = 5.0) -> DataFrame:

@@ -13,10 +13,11 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tagflow.functions.expressions import UNKNOWN
 from tagflow.operators.features import FEATURE_COLUMNS
 from tagflow.operators.forest import ForestModel, fit_forest, fit_scaler, forest_pipeline, with_class_weights
 from tagflow.operators.sampling import group_folds
-from tagflow.plans.features import feature_table
+from tagflow.plans.features import feature_table, window_features
 from tagflow.plans.inputs import Inputs
 from tagflow.plans.training import subject_split
 from tagflow.session import run_folder, shared_dir
@@ -70,6 +71,27 @@ def forest_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("recording_id", "window_id", "behavior", "predicted")
 
 
+def classify_recordings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Predict the behaviour of every window of every recording, observed or not, and store the predictions.
+
+    ``observed`` is the majority label, null where no observation covers most
+    of the window. ``held_out`` tells windows of animals that the forest never
+    saw. Windows with missing axis values are classified by their other axes.
+    """
+    inputs = Inputs(spark, data_dir)
+    table = split_features(spark, data_dir)
+    model = trained_forest(table)
+    every = window_features(inputs.calibrated_labelled, inputs.subjects, min_purity=0.0, drop_unknown=False)
+    seen = table.filter(F.col("split") == "train").select("subject_id", F.lit(False).alias("_new")).distinct()
+    scored = model.transform(every).join(seen, "subject_id", "left")
+    out = scored.select(
+        "recording_id", "window_id", "timestamp", F.when(F.col("behavior") != UNKNOWN, F.col("behavior")).alias("observed"),
+        "predicted", F.array_max("probability").alias("confidence"), F.coalesce("_new", F.lit(True)).alias("held_out"))
+    path = out_dir or run_folder(spark, "classified")
+    out.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def forest_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of every training class for every held-out feature window."""
     scored, model = _scored_test(spark, data_dir)

@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 from tagflow.functions.expressions import UNKNOWN, norm3, pitch_deg, roll_deg, rotate
 from tagflow.operators.labels import label_samples
-from tagflow.operators.series import moving_mean, moving_mean_by_width, number_rows, edge_padded_mean, with_previous
+from tagflow.operators.series import edge_padded_mean, join_per_series, moving_mean, moving_mean_by_width, number_rows, with_previous
 from tagflow.operators.signal import (
     activity_blocks,
     detrend,
     gaps,
+    orient,
     remove_outliers,
     resample_bins,
     sample_rates,
-    standardize_orientation,
     static_width,
     zscore,
 )
@@ -188,16 +188,10 @@ STATIC_ACCELERATION_SQL = with_ctes(SAMPLES_CTE) + _centred_mean_sql("12", "12")
 
 
 def _with_adaptive_static(inputs: Inputs, samples: DataFrame) -> DataFrame:
-    """Add static acceleration whose width is each recording's rounded sampling rate (50 if unknown).
-
-    Frame bounds must be literals, so the few distinct widths are read back
-    first. The per-recording width table (one row per recording) is cached
-    so that this read and the main job share one computation of the rates.
-    """
-    rates = sample_rates(inputs.samples).select("recording_id", static_width(F.col("rate_hz")).alias("width")).cache()
-    widths = [int(r["width"]) for r in rates.select("width").distinct().collect()]
-    s = samples.join(rates, "recording_id", "left").withColumn("width", F.coalesce("width", F.lit(50)).cast("long"))
-    return moving_mean_by_width(s, RAW_AXES, widths or [50], "width", STATIC_AXES)
+    """Add static acceleration whose width is each recording's rounded sampling rate (50 if unknown)."""
+    last = inputs.samples.groupBy("recording_id").agg(F.max("idx").alias("_last_idx"))
+    widths = sample_rates(inputs.samples).join(last, "recording_id").select("recording_id", "_last_idx", static_width(F.col("rate_hz")).alias("width"))
+    return moving_mean_by_width(join_per_series(samples, widths, "_last_idx"), RAW_AXES, "width", STATIC_AXES)
 
 
 def adaptive_static(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -423,8 +417,12 @@ FROM samples JOIN st USING (recording_id)"""
 
 def standardize_orientation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recording rotated so that its mean acceleration points along +z."""
-    s = standardize_orientation(Inputs(spark, data_dir).samples)
-    return s.select("recording_id", "idx", *RAW_AXES)
+    return orient(Inputs(spark, data_dir).samples).select("recording_id", "idx", *RAW_AXES)
+
+
+def orient_gravity(spark: SparkSession, data_dir: str, towards=("x", "y")) -> DataFrame:
+    """Each recording rotated so that its mean acceleration points along a chosen body axis, once per axis."""
+    return orient(Inputs(spark, data_dir).samples, towards).select("gravity_axis", "recording_id", "idx", *RAW_AXES)
 
 
 def remove_outliers_job(spark: SparkSession, data_dir: str, n_std: float = 3.0) -> DataFrame:

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tagflow.operators.filters import ZeroPhase, butterworth, filter_series
+from tagflow.operators.filters import Design, ZeroPhase, butterworth, filter_series, response_rows
 from tagflow.operators.metrics import confusion, declared_per_class, overall, pair_counts, report
 from tagflow.operators.sampling import group_folds, group_holdout, oversample, stratified_split, undersample
 from tagflow.plans import filters as FL
@@ -50,26 +50,45 @@ def test_zero_phase_gain_and_chunking():
 
 def test_spark_filter_matches_whole_series_kernel(spark):
     rng = np.random.default_rng(7)
-    rows = []
-    for rec, n in ((1, 3000), (2, 40), (3, 10)):
+    rows, rates = [], {1: 25, 2: 50, 3: 200}
+    for rec, n in ((1, 3000), (2, 3500), (3, 10)):
         v = rng.normal(size=n)
         for i in range(n):
             # Made-up samples; one value missing in the first series.
-            rows.append((rec, i, n, None if (rec == 1 and i == 500) else float(v[i])))
-    df = spark.createDataFrame(rows, "recording_id long, idx long, n_rec long, acc_x double")
-    b, a = butterworth(4, 0.4, "low")
-    got = filter_series(df, b, a, ["acc_x"], chunk_rows=1000).toPandas().sort_values(["recording_id", "idx"])
-    zp = ZeroPhase(b, a)
-    for rec in (1, 2, 3):
-        src = pd.DataFrame([r for r in rows if r[0] == rec], columns=["r", "i", "n", "v"])
+            rows.append((rec, i, n, None if (rec == 1 and i == 500) else float(v[i]), rates[rec]))
+    df = spark.createDataFrame(rows, "recording_id long, idx long, n_rec long, acc_x double, rate int")
+    design = Design(4, (5.0,), "low")
+    out = filter_series(df.withColumn("margin", response_rows(design, F.col("rate"))), design, columns=["acc_x"], chunk_rows=1000)
+    got = out.toPandas().sort_values(["recording_id", "idx"])
+    for rec, rate in rates.items():
+        src = pd.DataFrame([r[:4] for r in rows if r[0] == rec], columns=["r", "i", "n", "v"])
         filled = src["v"].interpolate(limit_direction="both").to_numpy()[:, None]
-        want = zp.apply(filled)[:, 0]
+        want = ZeroPhase(*butterworth(4, 5.0 / (rate / 2), "low")).apply(filled)[:, 0]
         have = got[got.recording_id == rec]["acc_x"].to_numpy()
         ok = ~src["v"].isna().to_numpy()
         assert np.allclose(have[ok], want[ok], atol=1e-10)
         assert np.isnan(have[~ok]).all()
 
 
+def test_plans_do_not_grow_with_the_number_of_rates(spark, tmp_path):
+    """Three and forty sampling rates give plans of the same size for adaptive means and filters."""
+    from tagflow.plans import samples as S
+
+    sizes = []
+    for n_rates in (3, 40):
+        folder = f"{tmp_path}/{n_rates}"
+        # Made-up recordings, each at its own rate.
+        raw = [(r * 1000 + i, r, f"2024-05-01 00:00:{i * (5 + r) // 1000:02d}.{i * (5 + r) % 1000:03d}", 0.1 * i, 0.0, 1.0)
+               for r in range(n_rates) for i in range(60)]
+        spark.createDataFrame(raw, "sample_id long, recording_id long, datetime string, accX double, accY double, accZ double").write.parquet(f"{folder}/acc_samples.parquet")
+        spark.createDataFrame([(r, f"r{r}", "l") for r in range(n_rates)], "id long, recording_id string, logger_id string").write.parquet(f"{folder}/recordings.parquet")
+        static, low = S.adaptive_static(spark, folder), FL.lowpass_filter(spark, folder)
+        assert static.select("width").distinct().count() >= 0.8 * n_rates
+        plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in (static, low)]
+        sizes.append([plan.count("\n") for plan in plans])
+    assert sizes[0] == sizes[1]
+
+
 def test_filter_jobs_keep_every_sample(spark, small_dir):
     for job in (FL.lowpass_filter, FL.highpass_filter, FL.bandpass_filter):
         out = job(spark, small_dir)
@@ -553,3 +572,35 @@ def test_run_with_the_forest_alone_compares_one_model(spark, small_dir, tmp_path
     compared = evaluation_job(spark, small_dir, str(tmp_path)).collect()
     assert [r["model"] for r in compared] == ["random_forest"]
     assert 0.0 <= compared[0]["f1"] <= 1.0
+
+
+def test_resample_fills_a_pause_of_years(spark):
+    from tagflow.operators.signal import resample_bins
+
+    # 2001-09-09 and three years later, one bin per 1,000 seconds; made up for this test.
+    first, last = 1_000_000_000, 1_094_608_000
+    rows = [(1, first, 0.0, None), (1, last, 1.0, 5.0), (2, first, 2.0, None)]
+    s = spark.createDataFrame(rows, "recording_id long, s long, acc_x double, acc_y double").withColumn("ts", F.timestamp_seconds("s"))
+    out = resample_bins(s, 0.001, ("acc_x", "acc_y"), grid_bins=1000)
+    place = (F.unix_seconds("bin_start") - first) / (last - first)
+    stats = out.where("recording_id = 1").agg(F.count("*"), F.max(F.abs(F.col("acc_x") - place)), F.count("acc_y")).first()
+    assert stats[0] == (last - first) // 1000 + 1 and stats[1] < 1e-9 and stats[2] == 1
+    assert out.where("recording_id = 2").count() == 1
+    sizes = out.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) > 1 and max(r["count"] for r in sizes) < 0.5 * stats[0]
+
+
+def test_gravity_points_along_the_chosen_axis(spark, medium_dir):
+    from tagflow.plans import samples as S
+
+    raw = S.ingest_raw_samples(spark, medium_dir).toPandas()
+    out = S.orient_gravity(spark, medium_dir).toPandas()
+    axes = ["acc_x", "acc_y", "acc_z"]
+    assert len(out) == 2 * len(raw)
+    both = out.merge(raw, on=["recording_id", "idx"], suffixes=("", "_raw"))
+    lengths = (np.linalg.norm(both[a].to_numpy(dtype=float), axis=1) for a in (axes, [f"{a}_raw" for a in axes]))
+    assert np.allclose(*lengths, equal_nan=True)
+    for (axis, rec), g in out.groupby(["gravity_axis", "recording_id"]):
+        mean = raw[raw.recording_id == rec][axes].dropna().mean().to_numpy()
+        want = np.linalg.norm(mean) * np.array([axis == "x", axis == "y", False])
+        assert np.allclose(g[axes].dropna().mean().to_numpy(), want, atol=1e-9) or np.linalg.norm(np.cross(mean, want)) <= 1e-3 * np.linalg.norm(mean) ** 2
