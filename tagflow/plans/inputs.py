@@ -8,6 +8,7 @@ until a job runs an action; a table used twice in one job is one plan.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,15 +28,16 @@ class Inputs:
 
     ``sample_filter`` restricts the raw sample rows (by ``recording_id``)
     right at the scan and ``recording_ids`` the registered recordings, so a
-    job can work on a subset of whole recordings.
+    job can work on a subset of whole recordings. ``absent`` names optional
+    tables that the job must do without.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, sample_filter: Column | None = None,
-                 recording_ids: DataFrame | None = None):
+                 recording_ids: DataFrame | None = None, absent: Collection[str] = ()):
         ensure_utc(spark)
         self.spark = spark
         self.data_dir = data_dir
-        self.tables = Tables(spark, data_dir, sample_filter, recording_ids)
+        self.tables = Tables(spark, data_dir, sample_filter, recording_ids, absent)
 
     @cached_property
     def samples(self) -> DataFrame:

@@ -481,6 +481,22 @@ def resample(spark: SparkSession, data_dir: str, rate_hz: float = 25.0) -> DataF
     return resample_bins(s.filter(F.col("ts") != reset), rate_hz).unionByName(unset)
 
 
+def label_with_clock_offset(spark: SparkSession, data_dir: str, offset_seconds: float = 2.5) -> DataFrame:
+    """Samples labelled after setting logger clocks right; ``offset_seconds`` is what they lag behind the video clock."""
+    inputs = Inputs(spark, data_dir)
+    labelled = label_samples(inputs.samples, inputs.intervals, offset_seconds=offset_seconds)
+    corrected = F.timestamp_micros(F.unix_micros("ts") + round(offset_seconds * 1_000_000))
+    return labelled.select("sample_id", "recording_id", corrected.alias("ts"), "behavior")
+
+
+LABEL_WITH_CLOCK_OFFSET_SQL = with_ctes(LABELLED_CTE) + """
+, shifted AS (SELECT sample_id, recording_id, ts + INTERVAL 2500 MILLISECOND AS ts FROM samples),
+found AS (
+  SELECT s.sample_id, arg_max(o.behavior, o.obs_seq) AS behavior
+  FROM shifted s JOIN obs o ON o.recording_id = s.recording_id AND s.ts BETWEEN o.start_time AND o.end_time GROUP BY 1)
+SELECT s.*, coalesce(f.behavior, 'unknown') AS behavior FROM shifted s LEFT JOIN found f USING (sample_id)"""
+
+
 def split_by_subject(spark: SparkSession, data_dir: str, endings=("1", "7")) -> DataFrame:
     """Train/test split of samples by a list of test animals (ids ending in 1 or 7)."""
     inputs = Inputs(spark, data_dir)

@@ -124,6 +124,18 @@ def oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     return draw_with_replacement(w, ["recording_id", "window_id"], "behavior").select("behavior", "draw_id", "recording_id", "window_id")
 
 
+def oversample_windows(spark: SparkSession, data_dir: str, size: int = 50, step: int = 25) -> DataFrame:
+    """Member samples of whole windows redrawn, with replacement, to the number of the most common majority label.
+
+    Windows are redrawn first; a drawn window's positions follow from its
+    number, so its samples need no further join.
+    """
+    w = _labelled_windows(Inputs(spark, data_dir), size, step).select("recording_id", "window_id", "majority")
+    drawn = draw_with_replacement(w, ["recording_id", "window_id"], "majority")
+    first = F.col("window_id") * step
+    return drawn.select("majority", "draw_id", "recording_id", "window_id", F.explode(F.sequence(first, first + size - 1)).alias("idx"))
+
+
 def balance_windows(spark: SparkSession, data_dir: str, size: int = 50, step: int = 25) -> DataFrame:
     """Member samples of whole windows undersampled by majority label."""
     inputs = Inputs(spark, data_dir)

@@ -7,6 +7,8 @@ loudly at the scan instead of silently changing a column type downstream.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,19 +98,23 @@ class Tables:
 
     ``sample_filter`` (a predicate on ``recording_id``) is applied to
     ``acc_samples`` and ``recording_ids`` (a one-column table of ids)
-    restricts ``recordings``.
+    restricts ``recordings``. Optional tables named in ``absent`` are taken
+    as empty without looking for them.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, sample_filter: Column | None = None,
-                 recording_ids: DataFrame | None = None):
+                 recording_ids: DataFrame | None = None, absent: Collection[str] = ()):
         self.spark = spark
         self.data_dir = data_dir
         self.sample_filter = sample_filter
         self.recording_ids = recording_ids
+        self.absent = OPTIONAL_TABLES.intersection(absent)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in RAW_SCHEMAS:
             raise AttributeError(name)
+        if name in self.absent:
+            return self.spark.createDataFrame([], RAW_SCHEMAS[name])
         df = read_table(self.spark, self.data_dir, name)
         if name == "acc_samples" and self.sample_filter is not None:
             df = df.filter(self.sample_filter)
