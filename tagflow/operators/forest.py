@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -134,18 +135,50 @@ class ForestModel:
         return ForestModel(pipeline, Scaler.from_json(json.dumps(meta["scaler"])), meta["labels"])
 
 
-def fit_forest(
+def fit_forests(
     train: DataFrame,
     features: Sequence[str],
+    settings: Sequence[dict] = ({},),
     label: str = "behavior",
-    num_trees: int = DEFAULT_TREES,
-    max_depth: int = DEFAULT_DEPTH,
-    min_instances: int = 1,
-    seed: int = DEFAULT_SEED,
-) -> ForestModel:
-    """Fit scaler and class-weighted forest on ``train``."""
+    parallelism: int = 1,
+) -> list[ForestModel]:
+    """One forest per entry of ``settings`` (``num_trees``, ``max_depth``, ``min_instances``, ``seed``).
+
+    All share the scaler and class weights of ``train``; up to ``parallelism``
+    forests grow at the same time.
+    """
     scaler = fit_scaler(train, features)
-    data = with_class_weights(scaler.apply(train), label)
-    model = forest_pipeline(features, label, "weight", num_trees, max_depth, min_instances, seed).fit(data)
-    labels = list(model.stages[0].labels)
-    return ForestModel(model, scaler, labels)
+    data = with_class_weights(scaler.apply(train), label).persist()
+    try:
+        with ThreadPool(parallelism) as pool:
+            fitted = pool.map(lambda s: forest_pipeline(features, label, **s).fit(data), settings)
+    finally:
+        data.unpersist()
+    return [ForestModel(m, scaler, list(m.stages[0].labels)) for m in fitted]
+
+
+def fit_forest(train: DataFrame, features: Sequence[str], label: str = "behavior", **settings) -> ForestModel:
+    """Fit scaler and class-weighted forest on ``train``."""
+    return fit_forests(train, features, [settings], label)[0]
+
+
+def cross_validated(
+    table: DataFrame,
+    features: Sequence[str],
+    settings: Sequence[dict] = ({},),
+    fold: str = "fold",
+    label: str = "behavior",
+    parallelism: int = 1,
+) -> Iterator[tuple[int, int, DataFrame]]:
+    """(fold, index of the setting, scored rows of the fold) for every fold and setting.
+
+    Scaler, class weights and forest see the other folds only. Without rows in
+    the other folds, predictions are NULL.
+    """
+    for k in sorted(r[fold] for r in table.select(fold).distinct().collect()):
+        held, rest = table.filter(F.col(fold) == k), table.filter(F.col(fold) != k)
+        if rest.isEmpty():
+            yield from ((k, i, held.withColumn("predicted", F.lit(None).cast("string"))) for i in range(len(settings)))
+            continue
+        for i, model in enumerate(fit_forests(rest, features, settings, label, parallelism)):
+            yield k, i, model.transform(held)

@@ -8,18 +8,21 @@ executor re-reads the stored table instead of replaying the whole lineage.
 
 from __future__ import annotations
 
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+import itertools
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagflow.functions.expressions import UNKNOWN
 from tagflow.operators.features import FEATURE_COLUMNS
-from tagflow.operators.forest import ForestModel, fit_forest, fit_scaler, forest_pipeline, with_class_weights
-from tagflow.operators.sampling import group_folds
+from tagflow.operators.forest import ForestModel, cross_validated, fit_forest
+from tagflow.operators.metrics import overall, pair_counts
+from tagflow.operators.sampling import group_folds, group_holdout
 from tagflow.plans.features import feature_table, window_features
 from tagflow.plans.inputs import Inputs
-from tagflow.plans.training import subject_split
+from tagflow.plans.training import TEST_SIZE, animal_folds
 from tagflow.session import run_folder, shared_dir
 
 # Settings searched by cross-validation: trees, depth and minimum rows per leaf.
@@ -29,12 +32,16 @@ GRID_MIN_LEAF = (1, 2, 4)
 CV_FOLDS = 5
 
 
-def split_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table with each window's ``split``, stored in the shared checkpoint folder."""
+def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table, stored in the shared checkpoint folder."""
     shared_dir(spark)
-    inputs = Inputs(spark, data_dir)
-    t = feature_table(inputs).join(subject_split(inputs), "subject_id", "left")
-    return t.checkpoint(eager=True)
+    return feature_table(Inputs(spark, data_dir)).checkpoint(eager=True)
+
+
+def split_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored feature table with each window's ``split``."""
+    table = stored_features(spark, data_dir)
+    return table.join(group_holdout(table, "subject_id", TEST_SIZE), "subject_id")
 
 
 def trained_forest(table: DataFrame, **kwargs) -> ForestModel:
@@ -126,29 +133,48 @@ def model_io(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     return j.withColumn("identical", F.col("predicted") == F.col("predicted_loaded"))
 
 
-def forest_grid_search(spark: SparkSession, data_dir: str, parallelism: int = 8) -> DataFrame:
-    """Cross-validate the settings grid by weighted F1 over five subject folds, then refit the best.
+def grid_scores(table: DataFrame, settings: Sequence[dict], parallelism: int = 8) -> list[float]:
+    """Mean weighted F1 over the folds of ``table`` for each forest setting."""
+    found = [[] for _ in settings]
+    for _, i, scored in cross_validated(table, FEATURE_COLUMNS, settings, parallelism=parallelism):
+        found[i].append(overall(pair_counts(scored, "behavior", "predicted")).first()["f1"])
+    return [sum(f) / len(f) for f in found]
+
 
-    Folds hold whole training subjects. Returns one row per setting with its
-    mean weighted F1 and ``best`` marking the refitted choice.
+def forest_grid_search(spark: SparkSession, data_dir: str, out_dir: str | None = None, parallelism: int = 8,
+                       settings: Sequence[dict] | None = None) -> DataFrame:
+    """Cross-validate forest settings by weighted F1 over five subject folds, then refit and save the best.
+
+    Folds hold whole training subjects, and everything that is fitted sees
+    the other folds only. Returns one row per setting with its mean weighted
+    F1 and ``best`` marking the refitted choice.
     """
-    table = split_features(spark, data_dir)
-    train = table.filter(F.col("split") == "train")
-    folds = group_folds(train.select("subject_id"), "subject_id", CV_FOLDS)
-    scaler = fit_scaler(train, FEATURE_COLUMNS)
-    data = with_class_weights(scaler.apply(train), "behavior").join(folds, "subject_id")
-    data = data.withColumn("fold", F.col("fold").cast("int"))
-    pipeline = forest_pipeline(FEATURE_COLUMNS)
-    rf = pipeline.getStages()[-1]
-    grid = (ParamGridBuilder().addGrid(rf.numTrees, list(GRID_TREES)).addGrid(rf.maxDepth, list(GRID_DEPTHS))
-            .addGrid(rf.minInstancesPerNode, list(GRID_MIN_LEAF)).build())
-    evaluator = MulticlassClassificationEvaluator(labelCol="label_code", predictionCol="prediction", metricName="f1")
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold",
-                        numFolds=CV_FOLDS, parallelism=parallelism, seed=42)
-    fitted = cv.fit(data)
-    rows = []
-    best = max(range(len(grid)), key=lambda i: fitted.avgMetrics[i])
-    for i, pm in enumerate(grid):
-        rows.append((int(pm[rf.numTrees]), int(pm[rf.maxDepth]), int(pm[rf.minInstancesPerNode]),
-                     float(fitted.avgMetrics[i]), i == best))
+    settings = settings or [{"num_trees": t, "max_depth": d, "min_instances": m}
+                            for t, d, m in itertools.product(GRID_TREES, GRID_DEPTHS, GRID_MIN_LEAF)]
+    train = split_features(spark, data_dir).filter(F.col("split") == "train")
+    scores = grid_scores(train.join(group_folds(train, "subject_id", CV_FOLDS), "subject_id"), settings, parallelism)
+    best = max(range(len(settings)), key=scores.__getitem__)
+    fit_forest(train, FEATURE_COLUMNS, **settings[best]).save(out_dir or run_folder(spark, "best-forest"))
+    rows = [(s["num_trees"], s["max_depth"], s["min_instances"], float(f), i == best) for i, (s, f) in enumerate(zip(settings, scores))]
     return spark.createDataFrame(rows, "n_trees int, max_depth int, min_leaf int, mean_f1 double, best boolean")
+
+
+def cross_validate_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None, **settings) -> DataFrame:
+    """Predict every feature window by a forest that never saw its animal.
+
+    Animals are dealt to five folds and each fold is predicted by a forest of
+    the other four. Writes the predictions, and per animal its number of
+    windows, accuracy and weighted F1 (``scores``).
+    """
+    out = out_dir or run_folder(spark, "cross-validation")
+    folds = animal_folds(Inputs(spark, data_dir), CV_FOLDS)
+    table = stored_features(spark, data_dir).join(folds, "subject_id")
+    columns = ["recording_id", "window_id", "subject_id", "fold", "behavior", "predicted"]
+    scored = [s.select(columns) for _, _, s in cross_validated(table, FEATURE_COLUMNS, [settings])]
+    every = reduce(DataFrame.union, scored, table.withColumn("predicted", F.lit("")).select(columns).limit(0))
+    every.write.mode("overwrite").parquet(f"{out}/predictions")
+    stored = spark.read.parquet(f"{out}/predictions")
+    sizes = stored.groupBy("subject_id").agg(F.count("*").alias("n_windows"))
+    scores = overall(pair_counts(stored, "behavior", "predicted", "subject_id")).withColumnRenamed("model", "subject_id")
+    sizes.join(scores, "subject_id").select("subject_id", "n_windows", "accuracy", "f1").write.mode("overwrite").parquet(f"{out}/scores")
+    return stored

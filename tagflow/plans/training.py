@@ -71,14 +71,18 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def group_kfold(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Animals with samples assigned to ``k`` near-equal cross-validation folds."""
-    inputs = Inputs(spark, data_dir)
+def animal_folds(inputs: Inputs, k: int) -> DataFrame:
+    """(subject_id, fold) of every animal with samples."""
     used = inputs.samples.select("recording_id").distinct()
     subjects = inputs.subjects.join(used, "recording_id", "left_semi")
     return group_folds(subjects, "subject_id", k)
 
 
+def group_kfold(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Animals with samples assigned to ``k`` near-equal cross-validation folds."""
+    return animal_folds(Inputs(spark, data_dir), k)
+
+
 def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Behaviour labels of feature windows coded 0 … C−1 in ascending byte order."""
     labels = feature_windows(Inputs(spark, data_dir)).select("behavior").distinct()
