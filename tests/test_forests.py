@@ -91,3 +91,12 @@ def test_windows_are_redrawn_whole(spark, medium_dir):
     draws = out.groupBy("majority", "draw_id").agg(F.count("*").alias("n"), F.min("idx").alias("low"), F.max("idx").alias("high"), F.min("window_id").alias("w"))
     assert draws.where("n <> 50 or high - low <> 49 or low <> 25 * w").count() == 0
     assert {r.majority: r["count"] for r in draws.groupBy("majority").count().collect()} == dict.fromkeys(sizes, max(sizes.values()))
+
+
+def test_recurrent_network_predicts_held_out_animals(spark, medium_dir):
+    from tagflow.operators.sequence_model import predict
+    from tagflow.plans.sequence import fitted
+
+    seqs, model = fitted(spark, medium_dir, epochs=20)
+    held = predict(seqs.filter(F.col("split") == "test"), model)
+    assert held.agg(F.avg((F.col("predicted") == F.col("behavior")).cast("int"))).first()[0] >= 0.7
