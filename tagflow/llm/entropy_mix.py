@@ -1,10 +1,15 @@
 """Mixing sources to target weights by entropy balancing.
 
-Of all ways to reweight the tokens of a corpus so that every source reaches
-its target, entropy balancing picks the one closest to the corpus as it is,
-measured by relative entropy over tokens. The solution tilts each document's
-rate exponentially, and the tilts are the minimum of a convex dual, found by
-Newton steps. Rates are then rounded into whole copies.
+Every document gets a rate, how often it is taken on average. Of all rates
+that bring each source to its target number of tokens, entropy balancing picks
+those closest to taking every document once, measured by relative entropy over
+documents. They are exponentials of a document's size times a tilt of its
+source (and never above the most copies allowed); the tilts solve the convex
+dual. Each Newton step sums gradient and curvature over the documents in Spark.
+
+Rates are rounded into whole copies in order of size, which leaves a source at
+most about one document away from its target. Copies of a few documents of
+each size are then changed so that it comes as near as these allow.
 
 A null or blank text has size 0 and is never taken; a null source is a source
 of its own, last in order.
@@ -12,6 +17,8 @@ of its own, last in order.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -21,9 +28,14 @@ from tagflow.llm.arrays import SPACE_CLASS, SPACES
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_COPIES = 3
-#: Rounding offsets tried per source; the one whose copies come nearest to the target is used.
-OFFSETS = 64
-NEWTON_STEPS = 30
+#: Newton steps at most, and the share of its target that a source's expected tokens may be off before that.
+NEWTON_STEPS, TOLERANCE = 60, 1e-7
+#: Tilts are searched up to this size, per mean document.
+MOST_TILT = 1e4
+#: Documents per source and power of two in size whose copies may be changed at the end.
+ADJUSTED = 6
+#: Finest steps in which those changes are told apart.
+STEPS = 1 << 20
 
 
 def word_count(text: Column) -> Column:
@@ -58,64 +70,112 @@ def targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int =
     return table.select("source", "source_size", goal.alias("target"))
 
 
-def tilt(source_size: Column, target: Column) -> Column:
-    """The minimum of the dual: the tilt at which size * exp(tilt) meets the target.
+def tilts(stages: tables.Stages, sizes: DataFrame, goals: DataFrame, most: int = MOST_COPIES) -> DataFrame:
+    """(key, tilt) for sources with ``goals`` (key, mean, target) and ``sizes`` (key, size, n): how many documents have each size.
 
-    A document's tokens enter its source's constraint alone, so the dual is
-    separable: after one distributed sum of tokens, each source takes its own
-    Newton steps, side by side with all others.
+    Newton steps on the slope of the dual, kept within the bounds that earlier
+    steps have shown; a step that would leave them halves the interval.
     """
-    def newton(at: Column, _: Column) -> Column:
-        mass = source_size * F.exp(at)
-        return at + F.greatest(F.lit(-1.0), F.least(F.lit(1.0), (target - mass) / mass))
-
-    return F.when((source_size > 0) & (target > 0), F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), F.lit(0.0), newton))
-
-
-def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``place``: 1, 2, ... by size within the source.
-
-    Rows are counted in cells of one source, size and hash part first, so no
-    task orders a whole source, and one size shared by many rows is split.
+    now = goals.select("key", "mean", "target", F.lit(0.0).alias("tilt"), F.lit(-MOST_TILT).alias("low"), F.lit(MOST_TILT).alias("high"))
+    for _ in range(NEWTON_STEPS):
+        x = F.col("size") / F.col("mean")
+        rate = F.exp(F.col("tilt") * x)
+        sums = sizes.join(now, "key").groupBy(*now.columns).agg(
+            (F.sum(F.col("n") * F.col("size") * F.least(F.lit(float(most)), rate)) - F.col("target")).alias("excess"),
+            F.sum(F.when(rate < most, F.col("n") * F.col("size") * x * rate).otherwise(0.0)).alias("curve"))
+        low = F.when(F.col("excess") < 0, F.col("tilt")).otherwise(F.col("low"))
+        high = F.when(F.col("excess") > 0, F.col("tilt")).otherwise(F.col("high"))
+        step = F.col("tilt") - F.try_divide("excess", "curve")
+        off = F.abs(F.col("excess")) / F.col("target")
+        moved = F.when(off <= TOLERANCE, F.col("tilt")).when((step > low) & (step < high), step).otherwise((low + high) / 2)
+        now = stages.keep(sums.select("key", "mean", "target", moved.alias("tilt"), low.alias("low"), high.alias("high"), off.alias("off")), "tilts")
+        if (now.agg(F.max("off")).first()[0] or 0.0) <= TOLERANCE:
+            break
+        now = now.drop("off")
+    return now.select("key", "tilt")
+
+
+def rounded(docs: DataFrame) -> DataFrame:
+    """``docs`` (row, key, size, rate) with ``copies``: whole numbers that follow the running sum of rates by size.
+
+    Documents of one size have one rate. Sums go over sizes first, then over
+    parts of a size, then over the documents of a part, so no task orders a
+    whole source.
     """
-    cell = ["source", "size", "part"]
-    docs = docs.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(256)))
-    before = Window.partitionBy("source").orderBy("size", "part").rowsBetween(Window.unboundedPreceding, -1)
-    cells = (docs.groupBy(*cell).agg(F.count("*").alias("n"))
-             .select(*[F.col(c).alias(f"c_{c}") for c in cell], F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier")))
-    within = Window.partitionBy(*cell).orderBy("doc_id", "tie")
-    same = docs["source"].eqNullSafe(F.col("c_source")) & (docs["size"] == F.col("c_size")) & (docs["part"] == F.col("c_part"))
-    return (docs.join(cells, same).withColumn("place", F.col("earlier") + F.row_number().over(within))
-            .drop("part", "earlier", *[f"c_{c}" for c in cell]))
-
-
-def copies_at(offset: Column, rate: Column, place: Column, most: int = MOST_COPIES) -> Column:
-    """Whole copies of the document at ``place``: the steps that its share of the running rate completes."""
-    return F.least(F.lit(most), F.floor(rate * place + offset) - F.floor(rate * (place - 1) + offset)).cast("long")
+    docs = docs.withColumn("part", F.pmod(F.xxhash64("row"), F.lit(256)))
+    parts = docs.groupBy("key", "size", "rate", "part").agg(F.count("*").alias("n"))
+    totals = parts.groupBy("key", "size", "rate").agg(F.sum("n").alias("n"))
+    earlier = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    total = F.coalesce(F.sum(F.col("n") * F.col("rate")).over(earlier(Window.partitionBy("key").orderBy("size"))), F.lit(0.0))
+    number = F.coalesce(F.sum("n").over(earlier(Window.partitionBy("key", "size").orderBy("part"))), F.lit(0))
+    before = parts.select("key", "size", "part", number.alias("number")).join(totals.select("key", "size", total.alias("before")), ["key", "size"])
+    place = F.col("number") + F.row_number().over(Window.partitionBy("key", "size", "part").orderBy("row"))
+    upto = lambda n: F.floor(F.col("before") + n * F.col("rate") + 0.5)
+    return (docs.join(before, ["key", "size", "part"]).withColumn("place", place)
+            .withColumn("copies", (upto(F.col("place")) - upto(F.col("place") - 1)).cast("long")).drop("part", "number", "before", "place"))
+
+
+def changed_copies(sizes: np.ndarray, copies: np.ndarray, missing: float, most: int = MOST_COPIES) -> np.ndarray:
+    """New numbers of copies, 0 to ``most``, that add as nearly ``missing`` words as can be.
+
+    All sums that the first documents can give are kept as the bits of one
+    number, in steps of a word unless that makes too many.
+    """
+    reach = int(abs(missing) + 2 * sizes.max()) + 1
+    unit = 1 + reach // STEPS
+    middle = reach // unit
+    mask, sums = (1 << (2 * middle + 1)) - 1, [1 << middle]
+    moves = [[(c - own) * size // unit for c in range(most + 1)] for size, own in zip(sizes.tolist(), copies.tolist())]
+    for options in moves:
+        had = sums[-1]
+        sums.append(0)
+        for d in options:
+            sums[-1] |= (had << d if d >= 0 else had >> -d) & mask
+    goal = middle + round(missing / unit)
+    at = next(at for away in range(2 * middle + 2) for at in (goal - away, goal + away) if at >= 0 and sums[-1] >> at & 1)
+    out = copies.copy()
+    for i in range(len(moves) - 1, -1, -1):
+        # Documents keep their copies where that leads to the same sum.
+        order = sorted(range(most + 1), key=lambda c: abs(c - copies[i]))
+        out[i] = next(c for c in order if 0 <= at - moves[i][c] <= 2 * middle and sums[i] >> (at - moves[i][c]) & 1)
+        at -= moves[i][out[i]]
+    return out
+
+
+def adjusted(placed: DataFrame, most: int = MOST_COPIES) -> DataFrame:
+    """(row, new_copies) of the few documents whose copies change so that each source comes close to its target."""
+    missing = placed.groupBy("key", "target").agg(F.sum(F.col("size") * F.col("copies")).alias("taken")).select(
+        "key", (F.col("target") - F.col("taken")).alias("missing"))
+    turn = F.row_number().over(Window.partitionBy("key", F.floor(F.log2("size"))).orderBy(F.xxhash64("row"), "row"))
+    some = placed.select("key", "row", "size", "copies", turn.alias("turn")).where(F.col("turn") <= ADJUSTED).join(missing, "key")
+
+    def change(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values(["size", "row"], ascending=False)
+        new = changed_copies(group["size"].to_numpy(), group["copies"].to_numpy(), group["missing"].iloc[0], most)
+        return pd.DataFrame({"row": group["row"], "new_copies": new})[new != group["copies"].to_numpy()]
+
+    return some.groupBy("key").applyInPandas(change, "row long, new_copies long")
 
 
 def mix(stages: tables.Stages, docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
-    """(doc_id, source, tie, size, source_size, target, copies) for documents of (doc_id, source, text).
-
-    Documents of a source are rounded in order of size, so what one leaves out
-    a neighbour of nearly the same size makes up for. Only a source whose
-    target is small next to its largest document can end up far from it.
-    """
-    sized = stages.keep(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("tie")), "sizes")
-    goals = targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
-    goals = stages.keep(goals.withColumn("rate", F.least(F.lit(float(most)), F.exp(tilt(F.col("source_size").cast("double"), F.col("target"))))), "targets")
-    goals = goals.withColumnRenamed("source", "g_source")
-    placed = numbered(sized.where("size > 0")).join(goals, F.col("source").eqNullSafe(F.col("g_source"))).drop("g_source")
-    placed = stages.keep(placed, "places")
-    tried = [F.sum(F.col("size") * copies_at(F.lit(i / OFFSETS), F.col("rate"), F.col("place"), most)).alias(f"t{i}") for i in range(OFFSETS)]
-    misses = F.array(*[F.struct(F.abs(F.col(f"t{i}") - F.col("target")).alias("miss"), F.lit(i / OFFSETS).alias("offset")) for i in range(OFFSETS)])
-    best = placed.groupBy(F.col("source").alias("b_source"), "target").agg(*tried).select("b_source", F.array_min(misses)["offset"].alias("offset"))
-    taken = (placed.join(best, F.col("source").eqNullSafe(F.col("b_source")))
-             .select("doc_id", "source", "tie", "size", "source_size", "target",
-                     copies_at(F.col("offset"), F.col("rate"), F.col("place"), most).alias("copies")))
-    blank = (sized.where("size = 0").join(goals, F.col("source").eqNullSafe(F.col("g_source")))
-             .select("doc_id", "source", "tie", "size", "source_size", "target", F.lit(0).cast("long").alias("copies")))
-    return taken.unionByName(blank)
+    """(doc_id, source, tie, size, source_size, target, copies) for documents of (doc_id, source, text)."""
+    sized = stages.keep(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("tie"),
+                                    F.monotonically_increasing_id().alias("row")), "sizes")
+    counts = stages.keep(sized.groupBy("source", "size").agg(F.count("*").alias("n")), "counts")
+    words = counts.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
+    goals = stages.keep(targets(words, weights, most).withColumn("key", F.monotonically_increasing_id()), "targets")
+    named = goals.withColumnRenamed("source", "g_source")
+    keyed = lambda table: table.join(named, F.col("source").eqNullSafe(F.col("g_source"))).drop("g_source")
+
+    sizes = stages.keep(keyed(counts.where("size > 0")).select("key", "size", "n"), "sizes-by-source")
+    means = sizes.groupBy("key").agg((F.sum(F.col("size") * F.col("n")) / F.sum("n")).alias("mean"))
+    found = tilts(stages, sizes, goals.join(means, "key").where("target > 0"), most).join(means, "key")
+    rates = found.withColumnRenamed("mean", "_mean")
+    rate = F.least(F.lit(float(most)), F.exp(F.col("tilt") * F.col("size") / F.col("_mean")))
+    placed = stages.keep(rounded(keyed(sized.where("size > 0")).join(rates, "key").withColumn("rate", rate).drop("tilt", "_mean")), "places")
+    taken = placed.join(stages.keep(adjusted(placed, most), "changes"), "row", "left").withColumn("copies", F.coalesce("new_copies", "copies"))
+    columns = ["doc_id", "source", "tie", "size", "source_size", "target", "copies"]
+    return taken.select(columns).union(keyed(sized.where("size = 0")).withColumn("copies", F.lit(0).cast("long")).select(columns))
 
 
 def mixed_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

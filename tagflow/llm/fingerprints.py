@@ -4,8 +4,9 @@ A text's word shingles are hashed once. The leading bits of a hash name a bin
 and each bin keeps its smallest hash. Empty bins borrow from a bin that a
 second hash points to, again and again until it is a full one (optimal
 densification), so short texts compare as well as long ones. Only four bits
-of each bin are stored; two unrelated bins agree in one of 16 cases, which
-``likeness`` takes out again.
+of each bin are stored, taken from a hash of its value and number, so that bins
+with one donor still agree or differ independently. Two unrelated bins agree
+in one of 16 cases, which ``likeness`` takes out again.
 
 A null text counts as empty. Texts without words have the empty fingerprint,
 which is like itself and like no other.
@@ -30,6 +31,7 @@ STORED_BITS = 4
 #: Donors that are drawn for a bin at a time.
 PROBES = 64
 _BINS = 1 << BIN_BITS
+_NUMBERS = mix(np.arange(1, _BINS + 1, dtype=np.uint64))
 
 
 @functools.cache
@@ -46,8 +48,8 @@ def fingerprint(text: str | None) -> bytes:
         return b""
     bins = (hashes >> np.uint64(64 - BIN_BITS)).astype(np.int64)
     first = np.flatnonzero(np.diff(bins, prepend=-1))
-    value, full = np.zeros(_BINS, dtype=np.uint8), np.zeros(_BINS, dtype=bool)
-    value[bins[first]] = (hashes[first] & np.uint64((1 << STORED_BITS) - 1)).astype(np.uint8)
+    value, full = np.zeros(_BINS, dtype=np.uint64), np.zeros(_BINS, dtype=bool)
+    value[bins[first]] = hashes[first]
     full[bins[first]] = True
     if len(first) == 1:
         value[:] = value[bins[0]]
@@ -61,7 +63,8 @@ def fingerprint(text: str | None) -> bytes:
         donor = donors[hits.argmax(axis=0), np.arange(len(empty))]
         value[empty] = value[donor]
         empty = empty[~full[donor]]
-    return (value[::2] << 4 | value[1::2]).tobytes()
+    bits = (mix(value ^ _NUMBERS) >> np.uint64(64 - STORED_BITS)).astype(np.uint8)
+    return (bits[::2] << 4 | bits[1::2]).tobytes()
 
 
 def likeness(a: bytes, b: bytes) -> float:
