@@ -30,7 +30,7 @@ from tagflow.operators.series import number_rows
 SHARDS = 16
 SEED = 42
 #: Rows of a shard that are put in order at once.
-ORDERED_ROWS = 50_000
+ORDERED_ROWS = 8_192
 #: Bits of ``monotonically_increasing_id`` that count the rows of a partition.
 _POSITION_BITS = 33
 #: Standard deviations from the mean beyond which a count is never drawn (its chance is below 1e-30).
