@@ -59,7 +59,7 @@ def butterworth(order: int, cutoff, btype: str = "low") -> tuple[np.ndarray, np.
     p = _prototype(order)
     z = np.array([], dtype=complex)
     k = 1.0
-    warp = lambda w: 2.0 * fs * math.tan(math.pi * w / fs)
+    warp = lambda w: 2.0 * fs * math.tan(math.pi * w / fs)
     if btype == "low":
         wo = warp(cutoff)
         z, p, k = z * wo, p * wo, k * wo ** len(p)

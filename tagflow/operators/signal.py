@@ -135,7 +135,7 @@ def exact_median(values: DataFrame, key: str, value: str) -> DataFrame:
     lo_pos = F.floor((F.col("_n") - 1) / 2)
     hi_pos = F.floor(F.col("_n") / 2)
     # A value covers positions [upto - c, upto); pick the ones covering the two middle positions.
-    covers = lambda pos: (F.col("_upto") - F.col("_c") <= pos) & (pos < F.col("_upto"))
+    covers = lambda pos: (F.col("_upto") - F.col("_c") <= pos) & (pos < F.col("_upto"))
     return h.groupBy(key).agg(
         ((F.max(F.when(covers(lo_pos), F.col(value))) + F.max(F.when(covers(hi_pos), F.col(value)))) / 2).alias("median")
     )
