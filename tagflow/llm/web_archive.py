@@ -36,6 +36,8 @@ LEAST_REVISIT_BYTES = 1000
 #: A task starts a new archive beyond this size, which also bounds the run it sorts in memory.
 ARCHIVE_BYTES = 256 << 20
 FAN_IN = 256
+#: Merge ranges are cut at quantiles of at most this many keys, however long the runs are.
+SPLIT_KEYS = 1 << 16
 CRAWL_START = datetime.datetime(2020, 1, 1)
 #: Page ids stand for seconds of the crawl; dates start over after this many, the index goes by the id.
 DATED_SECONDS = 1 << 31
@@ -208,7 +210,9 @@ def merged_index(archives: DataFrame, stages: tables.Stages) -> DataFrame:
         runs = stages.keep(runs.groupBy(F.pmod(F.xxhash64("run"), F.lit(groups))).applyInPandas(join_runs, "run string, keys array<string>"), "runs")
     paths = sorted(r["run"] for r in runs.select("run").collect())
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = runs.select(F.explode("keys").alias("key")).agg(F.sort_array(F.collect_set("key")).alias("keys")).first()["keys"] if paths else []
+    # Any sample of keys gives a right merge; the hash picks the same even one on every run.
+    keys = runs.select(F.explode("keys").alias("key")).distinct().orderBy(F.xxhash64("key")).limit(SPLIT_KEYS)
+    spread = sorted(r["key"] for r in keys.collect())
     cuts = sorted({spread[len(spread) * i // ranges] for i in range(1, ranges)} - {spread[0]}) if spread else []
     bounds = list(zip([None, *cuts], [*cuts, None])) if paths else []
 
