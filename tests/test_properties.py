@@ -533,6 +533,38 @@ def test_hmm_in_chunks_equals_whole_sequences(spark):
     np.testing.assert_allclose(q.sum(axis=1), 1.0)
 
 
+def test_hmm_pieces_of_a_chunk_equal_the_chunk_in_one_go(monkeypatch):
+    from tagflow.operators import hmm
+
+    rng = np.random.default_rng(6)
+    start, trans = rng.dirichlet(np.ones(3)), rng.dirichlet(np.ones(3), size=3)
+    trans[0] = [1.0, 0.0, 0.0]
+    before, after = rng.dirichlet(np.ones(3)), rng.random(3)
+    for n in (1, 2, 16, 53):
+        log_b = 30 * rng.normal(size=(n, 3))
+        for ends in ((None, None), (before, after)):
+            monkeypatch.setattr(hmm, "WHOLE_WINDOWS", n)
+            whole = hmm._forward_backward(log_b, start, trans, *ends)
+            monkeypatch.setattr(hmm, "WHOLE_WINDOWS", 0)
+            for one, other in zip(whole, hmm._forward_backward(log_b, start, trans, *ends)):
+                np.testing.assert_allclose(one, other, rtol=1e-8, atol=1e-9)
+
+
+def test_hmm_rounds_do_not_shuffle_windows(spark, monkeypatch):
+    from tagflow.operators import hmm
+
+    df = spark.range(200).selectExpr("id % 4 AS recording_id", "id AS window_id", "sin(id) AS f1", "cos(id) AS f2")
+    chunks = hmm._chunked(df, ["f1", "f2"], "recording_id", "window_id", 1000).persist()
+    params = hmm.HmmParams(np.full(2, 0.5), np.full((2, 2), 0.5), np.eye(2), np.stack([np.eye(2)] * 2))
+    assert chunks.count() == 4
+    seen = []
+    monkeypatch.setattr(hmm, "summed", lambda parts: seen.append(parts) or np.zeros(2))
+    hmm.em_round(chunks, ["f1", "f2"], params, "recording_id", "window_id", False)
+    plan = seen[0]._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+    assert "MapInPandas" in plan and "Exchange" not in plan and "Sort" not in plan
+    chunks.unpersist()
+
+
 def test_labels_follow_the_clock_offset(spark):
     from tagflow.operators.labels import label_samples
 
