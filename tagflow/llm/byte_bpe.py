@@ -58,23 +58,13 @@ class PrefixTable:
         """Extend the piece; the stored prefixes stay as they are."""
         start = len(self.data)
         self.data += more
-        data, last, shared = self.data, self.last, self.coder.prefixes
-        for end in range(start + 1, len(data) + 1):
-            if end > SHARED_PREFIX:
-                last.append(self._last_token(end))
-                continue
-            token = shared.get(data[:end])
-            if token is None:
-                if len(shared) >= 2 * REMEMBERED:
-                    shared.clear()
-                token = shared[data[:end]] = self._last_token(end)
-            last.append(token)
+        for end in range(start + 1, len(self.data) + 1):
+            self.last.append(self._last_token(end))
 
     def _last_token(self, end: int) -> int:
-        data, last, ranks, follows = self.data, self.last, self.coder.ranks, self.coder.follows
-        for begin in range(max(0, end - self.coder.longest), end):
-            token = ranks.get(data[begin:end])
-            if token is not None and (begin == 0 or follows(last[begin], token)):
+        for begin, token in self.coder.last_tokens(self.data[max(0, end - self.coder.longest):end]):
+            begin = end - begin
+            if begin == 0 or self.coder.follows(self.last[begin], token):
                 return token
         raise ValueError("the vocabulary has no token for a byte of the text")
 
@@ -101,17 +91,53 @@ class ByteBpe:
         for token, rank in ranks.items():
             self.tokens[rank] = token
         self.longest = max(map(len, ranks))
+        #: Every string that ends a token, with its own rank, or -1 if it is no token itself.
+        self.endings = dict.fromkeys((token[i:] for token in ranks for i in range(1, len(token))), -1) | ranks
         self.any_text = regex.compile(SPLIT_PATTERN).findall
         self.plain_text = re.compile(PLAIN_PATTERN).findall
         self.other_letters = re.compile(f"[^\\t-\\r -~{PLAIN_LETTERS}]").search
         self.pairs: dict[tuple[int, int], bool] = {}
         self.halves: dict[int, tuple[int, int] | None] = {}
+        self.edges: tuple[dict[int, list[int]], dict[int, list[int]]] = ({}, {})
         self.prefixes: dict[bytes, int] = {}
         self.pieces = _Pieces(self)
 
     def split(self, text: str) -> list[str]:
         return self.any_text(text) if self.other_letters(text) else self.plain_text(text)
 
+    def last_tokens(self, data: bytes) -> list[tuple[int, int]]:
+        """(length, token) of the tokens that end the data, longest first."""
+        endings, size, found = self.endings, 1, []
+        # Longer strings end no token once a shorter one ends none.
+        while size <= len(data) and (token := endings.get(data[-size:])) is not None:
+            if token >= 0:
+                found.append((size, token))
+            size += 1
+        return found[::-1]
+
+    def last_token(self, data: bytes) -> int:
+        """The last token of a short piece; only those of its prefixes are encoded that decide it."""
+        known = self.prefixes.get(data)
+        if known is None:
+            for size, known in self.last_tokens(data):
+                if size == len(data) or self.follows(self.last_token(data[:-size]), known):
+                    break
+            else:
+                raise ValueError("the vocabulary has no token for a byte of the text")
+            if len(self.prefixes) >= 2 * REMEMBERED:
+                self.prefixes.clear()
+            self.prefixes[data] = known
+        return known
+
+    def piece_ids(self, data: bytes) -> list[int]:
+        if len(data) > SHARED_PREFIX:
+            return PrefixTable(self, data).ids()
+        out = []
+        while data:
+            out.append(self.last_token(data))
+            data = data[:-len(self.tokens[out[-1]])]
+        return out[::-1]
+
     def follows(self, left: int, right: int) -> bool:
         """Whether BPE keeps these two tokens when their bytes stand together."""
         known = self.pairs.get((left, right))
@@ -145,10 +171,11 @@ class ByteBpe:
 
     def _edge(self, token: int, side: int) -> list[int]:
         """The parts at the token's left (0) or right (1) edge, from its byte to the whole token."""
-        parts = [token]
-        while (halves := self._halves(parts[-1])) is not None:
-            parts.append(halves[side])
-        return parts[::-1]
+        known = self.edges[side].get(token)
+        if known is None:
+            halves = self._halves(token)
+            known = self.edges[side][token] = [token] if halves is None else [*self._edge(halves[side], side), token]
+        return known
 
     def _halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes this one, or None for a byte."""
@@ -180,7 +207,7 @@ class _Pieces(dict):
         self.coder = coder
 
     def __missing__(self, piece: str) -> bytes:
-        ids = PrefixTable(self.coder, piece.encode()).ids()
+        ids = self.coder.piece_ids(piece.encode())
         ids = struct.pack(f"<{len(ids)}I", *ids)
         if len(self) >= REMEMBERED:
             self.clear()
