@@ -550,6 +550,20 @@ def test_hmm_pieces_of_a_chunk_equal_the_chunk_in_one_go(monkeypatch):
                 np.testing.assert_allclose(one, other, rtol=1e-8, atol=1e-9)
 
 
+def test_hmm_moments_skip_only_windows_that_add_nothing(spark, monkeypatch):
+    from tagflow.operators import hmm
+
+    rng = np.random.default_rng(3)
+    rows = [(0, i, *(float(v) for v in rng.normal(size=2) + 40 * (i // 50 % 2))) for i in range(400)]
+    df = spark.createDataFrame(rows, "recording_id long, window_id long, a double, b double")
+    fit = lambda: hmm.fit_hmm(df, ["a", "b"], n_states=2, n_iter=5, tol=-1.0)
+    some = fit()
+    monkeypatch.setattr(hmm, "NEGLIGIBLE", -1.0)
+    every = fit()
+    np.testing.assert_allclose(some.covars, every.covars, rtol=1e-9, atol=1e-9)
+    np.testing.assert_allclose(some.history, every.history, rtol=1e-12)
+
+
 def test_hmm_rounds_do_not_shuffle_windows(spark, monkeypatch):
     from tagflow.operators import hmm
 
