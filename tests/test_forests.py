@@ -33,6 +33,22 @@ def test_validation_rows_do_not_enter_scaler_or_weights(spark, monkeypatch):
     assert alone.where("predicted is null").count() == 60
 
 
+def test_trees_grow_on_as_few_partitions_as_keep_the_cores_busy(spark, monkeypatch):
+    assert [forest.training_partitions(n, 12) for n in (0, 5000, 12 << 12, 700_000, 4_200_000)] == [1, 1, 12, 12, 72]
+    seen, grow = [], forest.forest_pipeline
+
+    def watched(*args, **settings):
+        pipeline = grow(*args, **settings)
+        fit = pipeline.fit
+        pipeline.fit = lambda data: seen.append(data.rdd.getNumPartitions()) or fit(data)
+        return pipeline
+
+    monkeypatch.setattr(forest, "forest_pipeline", watched)
+    rows = spark.range(0, 600, 1, 30).select(F.when(F.col("id") % 3 == 0, "a").otherwise("b").alias("behavior"), (F.col("id") % 3).cast("double").alias("v"))
+    forest.fit_forest(rows, ["v"], **SMALL)
+    assert seen == [1]
+
+
 def test_grid_search_marks_one_setting_as_best(spark, medium_dir, tmp_path):
     grid = [{"num_trees": 1, "max_depth": 1, "min_instances": 1}, {"num_trees": 10, "max_depth": 8, "min_instances": 1}]
     found = M.forest_grid_search(spark, medium_dir, str(tmp_path), settings=grid).collect()
