@@ -49,6 +49,14 @@ def test_trees_grow_on_as_few_partitions_as_keep_the_cores_busy(spark, monkeypat
     assert seen == [1]
 
 
+def test_a_loaded_forest_predicts_from_the_same_stored_features(spark, medium_dir, monkeypatch):
+    built, table = [], M.feature_table
+    monkeypatch.setattr(M, "feature_table", lambda inputs: built.append(inputs) or table(inputs))
+    monkeypatch.setattr(M, "trained_forest", lambda rows: forest.fit_forest(rows.where("split = 'train'"), FEATURE_COLUMNS, **SMALL))
+    out = M.model_io(spark, medium_dir)
+    assert len(built) == 1 and out.count() and out.where("not identical").count() == 0
+
+
 def test_grid_search_marks_one_setting_as_best(spark, medium_dir, tmp_path):
     grid = [{"num_trees": 1, "max_depth": 1, "min_instances": 1}, {"num_trees": 10, "max_depth": 8, "min_instances": 1}]
     found = M.forest_grid_search(spark, medium_dir, str(tmp_path), settings=grid).collect()
