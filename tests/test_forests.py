@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -124,3 +125,42 @@ def test_recurrent_network_predicts_held_out_animals(spark, medium_dir):
     seqs, model = fitted(spark, medium_dir, epochs=20)
     held = predict(seqs.filter(F.col("split") == "test"), model)
     assert held.agg(F.avg((F.col("predicted") == F.col("behavior")).cast("int"))).first()[0] >= 0.7
+
+
+def test_best_split_equals_brute_force():
+    rng = np.random.default_rng(0)
+    x, y = rng.integers(0, forest.BINS, (60, 4)).astype(np.uint8), rng.integers(0, 3, 60)
+    copies, weights = rng.integers(1, 4, 60).astype(float), np.array([1.0, 0.5, 2.0])
+
+    def purity(rows):
+        w = np.bincount(y[rows], copies[rows], 3) * weights
+        return (w**2).sum() / w.sum()
+
+    drawn = np.array([[2, 0, 3]])
+    slot, cut, gain = forest.best_splits(forest.histograms(x, y, copies, np.zeros(60, dtype=int), drawn, 3), weights, 5)
+    gains = {(j, c): purity(x[:, f] <= c) + purity(x[:, f] > c) - purity(x[:, f] >= 0) for j, f in enumerate(drawn[0])
+             for c in range(forest.BINS - 1) if min(copies[x[:, f] <= c].sum(), copies[x[:, f] > c].sum()) >= 5}
+    assert gain[0] == pytest.approx(max(gains.values())) and gains[slot[0], cut[0]] == pytest.approx(gain[0])
+
+
+def test_large_nodes_are_split_by_all_tasks_together(spark, monkeypatch):
+    # Made-up rows: the behaviour follows from two of three features; a third holds only noise.
+    rows = spark.range(0, 4000, 1, 5).select(F.rand(1).alias("u"), F.rand(2).alias("v"), F.rand(3).alias("noise"))
+    rows = rows.withColumn("behavior", F.when(F.col("u") < 0.3, "a").when(F.col("v") < 0.5, "b").otherwise("c")).cache()
+    monkeypatch.setattr(forest, "NODE_ROWS", 500)
+    monkeypatch.setattr(forest, "LEAST_ROWS", 100)
+    model = forest.fit_forest(rows, ["u", "v", "noise"], num_trees=12, max_depth=9)
+    parts = [node for _, node in model.forest.branches if node >= 0]
+    assert model.forest.getNumTrees == 12 and len(parts) > 12 * 4
+    hits = model.transform(rows).select((F.col("predicted") == F.col("behavior")).cast("int").alias("hit"), F.aggregate("probability", F.lit(0.0), lambda a, b: a + b).alias("sum"))
+    found = hits.agg(F.avg("hit"), F.min("sum"), F.max("sum")).first()
+    assert found[0] > 0.97 and found[1:] == pytest.approx((1, 1))
+    importance = {r.feature: r.importance for r in model.importances(spark).collect()}
+    assert sum(importance.values()) == pytest.approx(1) and importance["noise"] < 0.1
+    again = forest.fit_forest(rows, ["u", "v", "noise"], num_trees=12, max_depth=9)
+    assert all(a.packed() == b.packed() for a, b in zip(model.forest.branches.values(), again.forest.branches.values()))
+
+
+def test_a_single_training_row_is_enough(spark):
+    rows = spark.createDataFrame([("a", 1.0)], "behavior string, v double")
+    assert forest.fit_forest(rows, ["v"], num_trees=5).transform(rows).first().predicted == "a"
