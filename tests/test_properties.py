@@ -275,6 +275,21 @@ def test_lstm_gradients_match_finite_differences():
             assert abs(num - g[k].reshape(-1)[i]) < 1e-6 + 1e-4 * abs(num)
 
 
+def test_lstm_trains_in_single_precision():
+    from tagflow.operators.sequence_model import AdamState, adam_update, init_params, loss_and_grads
+
+    rng = np.random.default_rng(0)
+    double = init_params(5, 6, 4, seed=1)
+    p = {k: v.astype(np.float32) for k, v in double.items()}
+    x, y = rng.normal(size=(7, 3, 5)), rng.integers(0, 4, 7)
+    _, exact = loss_and_grads(double, x, y)
+    _, g = loss_and_grads(p, x.astype(np.float32), y)
+    assert all(np.allclose(g[k], exact[k], atol=1e-5) for k in p)
+    _, g = loss_and_grads(p, x.astype(np.float32), y, 0.5, rng)
+    adam_update(p, g, AdamState({k: np.zeros_like(v) for k, v in p.items()}, {k: np.zeros_like(v) for k, v in p.items()}))
+    assert {v.dtype for v in [*g.values(), *p.values()]} == {np.dtype(np.float32)}
+
+
 def test_lstm_learns_separable_sequences(spark):
     from tagflow.operators.sequence_model import predict, train
 
