@@ -665,3 +665,25 @@ def test_gravity_points_along_the_chosen_axis(spark, medium_dir):
         mean = raw[raw.recording_id == rec][axes].dropna().mean().to_numpy()
         want = np.linalg.norm(mean) * np.array([axis == "x", axis == "y", False])
         assert np.allclose(g[axes].dropna().mean().to_numpy(), want, atol=1e-9) or np.linalg.norm(np.cross(mean, want)) <= 1e-3 * np.linalg.norm(mean) ** 2
+
+
+def test_hmm_solves_short_recordings_side_by_side(spark, monkeypatch):
+    from tagflow.operators import hmm
+
+    rng = np.random.default_rng(8)
+    start, trans = rng.dirichlet(np.ones(3)), rng.dirichlet(np.ones(3), size=3)
+    lengths = [4, 1, 9, 4, 2]
+    log_b = rng.normal(size=(sum(lengths), 3))
+    before = [None, rng.dirichlet(np.ones(3)), None, rng.dirichlet(np.ones(3)), None]
+    after = [None, None, rng.random(3), rng.random(3), None]
+    gamma, xi, ll = hmm._side_by_side(log_b, lengths, start, trans, before, after)
+    parts = np.split(log_b, np.cumsum(lengths)[:-1])
+    alone = [hmm._forward_backward(b, start, trans, p, a) for b, p, a in zip(parts, before, after)]
+    assert np.allclose(gamma, np.concatenate([g for g, _, _ in alone]))
+    assert np.allclose(xi, sum(x for _, x, _ in alone)) and np.isclose(ll, sum(v for _, _, v in alone))
+
+    packed = pd.DataFrame({"x": [b.tobytes() for b in parts], "before": before, "after": after})
+    assert [len(g) for g in hmm._together(iter([packed, packed]), 3)] == [10]
+    monkeypatch.setattr(hmm, "GROUP_WINDOWS", 10)
+    monkeypatch.setattr(hmm, "WHOLE_WINDOWS", 8)
+    assert [[len(x) for x, _, _ in g] for g in hmm._together(iter([packed]), 3)] == [[9], [4, 1, 4], [2]]
