@@ -3,6 +3,9 @@
 import datetime
 import random
 
+from pyspark.sql import functions as F
+
+from tagflow.functions.expressions import SAMPLE_TIME_FORMAT, parse_sample_time
 from tagflow.operators.clock import clock_offsets
 from tagflow.sources.label_store import INTERVAL_SCHEMA
 
@@ -42,3 +45,17 @@ def test_nothing_observed(spark):
     none = spark.createDataFrame([], INTERVAL_SCHEMA)
     assert [tuple(r) for r in clock_offsets(samples, none).collect()] == [(1, None)]
     assert clock_offsets(samples.limit(0), none).count() == 0
+
+
+def test_sample_times_are_read_by_their_layout_alone(spark):
+    # Made-up texts: usual times, and ones that a cast and the layout read differently.
+    texts = ["2024-04-06 01:02:03.040", "1969-12-31 23:59:59.999", "2024-02-29 00:00:00.000", "2023-02-29 00:00:00.000", "2024-04-06 24:00:00.000",
+             "2024-04-06 23:59:60.000", "0000-00-00 00:00:00.000", "0000-01-01 00:00:00.000", "0001-01-01 00:00:00.000", "2024-04-06T01:02:03.040",
+             "2024-04-06 01:02:03", "2024-4-6 1:2:3.040", "2024-04-06 01:02:03.04", "2024-04-06 01:02:03.0400", " 2024-04-06 01:02:03.040",
+             "2024-04-06 01:02:03.040\n", "2024-04-06 01:02:03.04 ", "2024-04-06 01:02:03.04Z", "2024-04-06 01:02:03.+01", "2024-04-06 01:02:03.0+1",
+             "12024-4-06 01:02:03.040", "+2024-4-06 01:02:03.040", " 2024-4-06 01:02:03.040", "2024-04-06 1:002:03.040", "2024-04-06", "", "x", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    read = rows.select("t", parse_sample_time("t").alias("ts"), F.try_to_timestamp("t", F.lit(SAMPLE_TIME_FORMAT)).alias("by_layout"))
+    assert read.where(~F.col("ts").eqNullSafe(F.col("by_layout"))).collect() == []
+    assert read.where("ts is not null").count() >= 3
+    assert "cast(t" in read.select("ts")._jdf.queryExecution().optimizedPlan().toString()
