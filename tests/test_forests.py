@@ -164,3 +164,33 @@ def test_large_nodes_are_split_by_all_tasks_together(spark, monkeypatch):
 def test_a_single_training_row_is_enough(spark):
     rows = spark.createDataFrame([("a", 1.0)], "behavior string, v double")
     assert forest.fit_forest(rows, ["v"], num_trees=5).transform(rows).first().predicted == "a"
+
+
+def test_settings_that_differ_in_size_are_parts_of_one_forest(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = [("abc"[int(a > 0) + int(a * b > 0.3)], float(a), float(b)) for a, b in rng.normal(size=(800, 2))]
+    table = spark.createDataFrame(rows, "behavior string, a double, b double")
+    settings = [{"num_trees": t, "max_depth": d, "min_instances": m} for t, d, m in ((2, 3, 1), (5, 12, 1), (3, 12, 4))]
+    alone = [forest.fit_forest(table, ["a", "b"], **s).forest for s in settings]
+    seen, grow = [], forest.forest_pipeline
+    monkeypatch.setattr(forest, "forest_pipeline", lambda *args, **s: seen.append(s["num_trees"]) or grow(*args, **s))
+    together = [m.forest for m in forest.fit_forests(table, ["a", "b"], settings)]
+    assert seen == [5, 3]
+    for one, other, s in zip(alone, together, settings):
+        assert other.getNumTrees == s["num_trees"] and other.max_depth == s["max_depth"]
+        assert {at: b.packed() for at, b in one.branches.items()} == {at: b.packed() for at, b in other.branches.items()}
+
+
+def test_folds_are_dealt_once_and_stored(spark, small_dir, tmp_path, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    def watched(table, *args, **kwargs):
+        raise Seen(table._jdf.queryExecution().optimizedPlan().toString())
+
+    monkeypatch.setattr(M, "cross_validated", watched)
+    for job in (M.cross_validate_forest, M.forest_grid_search):
+        with pytest.raises(Seen) as plan:
+            job(spark, small_dir, str(tmp_path))
+        assert "ExistingRDD" in str(plan.value) or "LogicalRDD" in str(plan.value)
+        assert "Join" not in str(plan.value)
